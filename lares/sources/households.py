@@ -39,8 +39,9 @@ def latest_per_household(raw: DataFrame, key: str = "household_id",
                                                    for c in [order, *others]])
 
 
-def household_problem(base_weight: Column = F.col("base_weight")) -> Column:
+def household_problem() -> Column:
     """Why a household row cannot enter the sampling frame, or NULL when it can."""
+    base_weight = F.col("base_weight")
     return (F.when(base_weight.isNull() | F.isnan(base_weight) | (base_weight <= 0),
                    F.lit("invalid_base_weight"))
             .when(F.col("stratum").isNull(), F.lit("missing_stratum"))
