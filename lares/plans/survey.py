@@ -80,13 +80,16 @@ class SurveyAnalysis:
     ``cutoff`` keeps only household and person rows received by then;
     ``literal`` weights each person by the number of persons of its household
     alike on role, age and raw incomes (as a join of income back on those
-    columns would).
+    columns would). ``tables`` supplies DataFrames that replace tables of the
+    folder (for example rows accumulated by a stream).
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, *, series: str | None = "general",
                  convention: str = "inclusive", cutoff: str | None = None,
-                 literal: bool = False, base_period: int = BASE_PERIOD):
+                 literal: bool = False, base_period: int = BASE_PERIOD,
+                 tables: dict[str, DataFrame] | None = None):
         self.spark = spark
+        self.tables = dict(tables or {})
         self.data_dir = data_dir
         self.series = series
         self.convention = convention
@@ -95,7 +98,10 @@ class SurveyAnalysis:
         self.base_period = base_period
 
     def table(self, name: str) -> DataFrame:
-        df = read_table(self.spark, self.data_dir, name)
+        """A delivered table: from ``tables`` when given there, else read from the folder."""
+        df = self.tables.get(name)
+        if df is None:
+            df = read_table(self.spark, self.data_dir, name)
         if self.cutoff is not None and name in ("households", "persons"):
             df = df.where(F.col("received_at") <= F.to_timestamp(F.lit(self.cutoff)))
         return df
