@@ -16,13 +16,29 @@ from pyspark.sql import functions as F
 from lares.functions.aggregates import strict_sum
 from lares.operators.reshape import complete_grid, pivot_wider, unpivot_longer
 from lares.plans.analysis_sql import analysis_ctes
-from lares.plans.survey import SurveyAnalysis, headship_rates
+from lares.plans.survey import SurveyAnalysis
 
 INCOME_BANDS = (1, 2, 3, 4, 5)
 
 HOUSING_DEMAND_SQL = analysis_ctes() + "SELECT * FROM demand"
 HEADSHIP_RATE_SQL = analysis_ctes() + "SELECT age_band, heads, non_heads, rate FROM rates"
 CANDIDATE_POPULATION_SQL = analysis_ctes() + "SELECT * FROM cands"
+HOUSING_DEMAND_LITERAL_SQL = analysis_ctes(literal=True) + "SELECT * FROM demand"
+DEMAND_BY_REGION_SQL = analysis_ctes() + """
+SELECT region_code, region_name,
+       CASE WHEN count(demand) = count(*) THEN sum(demand) END AS demand
+FROM demand GROUP BY region_code, region_name"""
+DEMAND_BY_REGION_INCOME_SQL = analysis_ctes() + """,
+regions AS (SELECT DISTINCT region_code, region_name FROM demand),
+sums AS (
+  SELECT region_code, income_band,
+         CASE WHEN count(demand) = count(*) THEN sum(demand) END AS d
+  FROM demand WHERE income_band IS NOT NULL GROUP BY region_code, income_band
+)
+SELECT r.region_code, r.region_name, b.income_band, coalesce(s.d, 0.0) AS demand
+FROM regions r CROSS JOIN (VALUES (1), (2), (3), (4), (5)) AS b(income_band)
+LEFT JOIN sums s ON s.region_code IS NOT DISTINCT FROM r.region_code
+                AND s.income_band = b.income_band"""
 
 
 def demand_by_region_table(demand: DataFrame, keys: list[str] = ()) -> DataFrame:
@@ -72,16 +88,15 @@ def demand_by_region_income(spark: SparkSession, data_dir: str) -> DataFrame:
 def headship_rate_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headship rate per region and age band."""
     a = SurveyAnalysis(spark, data_dir)
-    return headship_rates(a.domain, ["region_code"]).select(
+    return a.headship_rates(by=("region_code",)).select(
         "region_code", "age_band", "heads", "non_heads", "rate")
 
 
 def headship_totals_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted heads and non-heads per age band, one column per role class."""
-    a = SurveyAnalysis(spark, data_dir)
-    long = a.domain.where(F.col("role_class").isNotNull()).groupBy("age_band", "role_class").agg(
-        F.sum("weight").alias("total"))
-    return pivot_wider(long, ["age_band"], "role_class", ["head", "non_head"], "total")
+    rates = SurveyAnalysis(spark, data_dir).headship_rates()
+    return rates.select("age_band", F.col("heads").alias("head"),
+                        F.col("non_heads").alias("non_head"))
 
 
 def demand_by_series(spark: SparkSession, data_dir: str) -> DataFrame:

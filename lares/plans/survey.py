@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lares.functions.bands import band_ranges, band_thresholds
@@ -184,15 +184,79 @@ class SurveyAnalysis:
 
     # -- housing model -------------------------------------------------------
 
+    @cached_property
+    def priced(self) -> DataFrame:
+        """Persons with real income, bands and role class, not yet weighted: one row
+        per person, or per person and price series when every series is analysed."""
+        rows, factors = self.persons, self.factors
+        if self.series is None:
+            # the series names of the small price table, listed once
+            names = [r["series"] for r in factors.select("series").distinct().collect()]
+            rows = rows.withColumn("series", F.explode(F.array(*[F.lit(n) for n in sorted(names)])))
+            rows = rows.join(factors, ["series", "period"], "left")
+        else:
+            rows = rows.join(factors.drop("series"), "period", "left")
+        rows = rows.withColumn("real_income", F.col("income") * F.col("factor"))
+        return with_bands(rows)
+
+    @cached_property
+    def cells(self) -> DataFrame:
+        """Calibrated totals of the universe per region, income band and age band:
+        ``heads``, ``non_heads`` and candidate ``population``.
+
+        Person rows are reduced in one pass to base-weight sums per post-stratum and
+        cell (a few thousand rows whatever the data size); post-stratification then
+        runs on that small table, since a calibrated total is the post-stratum's
+        ratio times a base-weight total. The sample weight of each post-stratum is a
+        window over its few cells.
+        """
+        bw = F.col("base_weight") * (F.col("copies") if self.literal else F.lit(1))
+        role = F.col("role")
+        keys = self.keys
+        g = self.priced.groupBy(*keys, "post_stratum", "region_code", "income_band", "age_band",
+                                in_universe().alias("_universe")).agg(
+            F.sum(bw).alias("_all"),
+            F.sum(F.when(role == HEAD_ROLE, bw)).alias("_head"),
+            F.sum(F.when(role != HEAD_ROLE, bw)).alias("_non_head"),
+            F.sum(F.when(is_candidate(), bw)).alias("_cand"))
+        g = g.withColumn("_sample", F.sum("_all").over(Window.partitionBy(*keys, "post_stratum")))
+        g = g.join(frame_controls(self.frame), "post_stratum", "left")
+        ratio = F.when(F.col("control").isNull(), F.raise_error(F.concat(
+            F.lit("post-stratum without population control: "),
+            F.col("post_stratum").cast("string")))).otherwise(
+            F.col("control") / F.col("_sample")).cast("double")
+        g = g.withColumn("_ratio", ratio).where(F.col("_universe"))
+        return g.groupBy(*keys, "region_code", "income_band", "age_band").agg(
+            F.sum(F.col("_head") * F.col("_ratio")).alias("heads"),
+            F.sum(F.col("_non_head") * F.col("_ratio")).alias("non_heads"),
+            F.sum(F.col("_cand") * F.col("_ratio")).alias("population"))
+
     def headship_rates(self, by: tuple[str, ...] = ()) -> DataFrame:
         """Weighted heads, non-heads and their rate per age band (and ``by``)."""
-        return headship_rates(self.domain, [*self.keys, *by])
+        agg = self.cells.groupBy(*self.keys, *by, "age_band").agg(
+            F.sum("heads").alias("heads"), F.sum("non_heads").alias("non_heads"))
+        return agg.withColumn("rate", rate_of(F.col("heads"), F.col("non_heads")))
 
     def candidate_population(self) -> DataFrame:
-        return candidate_population(self.domain, self.labels, self.keys)
+        cells = self.cells.where(F.col("population").isNotNull())
+        return label_regions(cells, self.labels).select(
+            *self.keys, "region_code", "region_name", "income_band", "age_band", "population")
 
     def housing_demand(self) -> DataFrame:
-        return housing_demand(self.candidate_population(), self.headship_rates(), self.keys)
+        """``population * rate`` per cell; the age band's rate is a window over the
+        cell table (at most regions x income bands rows per band)."""
+        band = Window.partitionBy(*self.keys, "age_band")
+        cells = self.cells.withColumn("rate", rate_of(F.sum("heads").over(band),
+                                                      F.sum("non_heads").over(band)))
+        cells = cells.where(F.col("population").isNotNull())
+        out = label_regions(cells, self.labels)
+        return out.select(*self.keys, "region_code", "region_name", "income_band", "age_band",
+                          "rate", "population", (F.col("population") * F.col("rate")).alias("demand"))
+
+
+def rate_of(heads: Column, non_heads: Column) -> Column:
+    """Share of heads; NULL when either class is absent."""
+    return F.try_divide(heads, heads + non_heads)
 
 
 def headship_rates(domain: DataFrame, keys: list[str], weight: str = "weight") -> DataFrame:
