@@ -137,3 +137,34 @@ class ReplicateEstimator:
         se = rep.groupBy(*groups).agg(F.stddev_samp("_r").alias("se"))
         out = null_safe_join(full, se, groups, "left")
         return self.with_interval(out, name).select(*groups, name, "se", "low", "high")
+
+
+def single_psu_adjustment(totals: DataFrame, reps: DataFrame, strata_sizes: DataFrame,
+                          groups: Sequence[str], replicates: int) -> DataFrame:
+    """Totals with replicate variance, plain (``var``) and adjusted for single-PSU strata.
+
+    ``totals`` are PSU totals ``(groups..., stratum, psu, t)``; ``strata_sizes`` has one
+    row per design stratum with its PSU count ``n``. The adjustment adds, for each
+    stratum with one PSU, ``(t - total / P)^2``, ``t`` being that PSU's total in the
+    group (0 if absent) and ``P`` the number of PSUs in the design.
+    """
+    design = strata_sizes.agg(F.sum("n").alias("_p"),
+                              F.count(F.when(F.col("n") == 1, True)).alias("_l"))
+    sums = totals.groupBy(*groups).agg(F.sum("t").alias("total"))
+    var = zero_filled_variance(replicate_sums(totals, reps, groups, ["t"]), groups, "t",
+                               replicates)
+    base = null_safe_join(sums, var, groups, "left")
+    # the design's PSU count and single-PSU stratum count form one row
+    base = base.withColumn("_one", F.lit(1)).join(
+        F.broadcast(design.withColumn("_one", F.lit(1))), "_one").drop("_one")
+    lonely = totals.join(strata_sizes.where(F.col("n") == 1).select("stratum"), "stratum",
+                         "left_semi")
+    terms = null_safe_join(lonely, base.select(*groups, "total", "_p"), groups, "inner") \
+        .groupBy(*groups).agg(
+            F.sum(F.pow(F.col("t") - F.col("total") / F.col("_p"), 2)).alias("_ss"),
+            F.count(F.lit(1)).alias("_c"))
+    out = null_safe_join(base, terms, groups, "left")
+    mean_sq = F.pow(F.col("total") / F.col("_p"), 2)
+    adjust = (F.col("var") + F.coalesce("_ss", F.lit(0.0))
+              + (F.col("_l") - F.coalesce("_c", F.lit(0))) * mean_sq)
+    return out.select(*groups, "total", "var", adjust.alias("var_adjust"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lares.functions.aggregates import strict_sum
 from lares.operators.estimates import (ReplicateEstimator, dense_replicate_sums, null_safe_join,
-                                       psu_totals, replicate_sums, zero_filled_variance)
+                                       psu_totals, single_psu_adjustment)
 from lares.plans.analysis_sql import analysis_ctes
 from lares.plans.survey import HEAD_ROLE, SurveyAnalysis, headship_rates, is_candidate
 
@@ -168,26 +168,10 @@ def lonely_psu_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     a, est = _setup(spark, data_dir)
     n = a.design.psus().groupBy("stratum").agg(F.count(F.lit(1)).alias("n"))
-    design = n.agg(F.sum("n").alias("_p"), F.count(F.when(F.col("n") == 1, True)).alias("_l"))
     tot = psu_totals(a.domain, ["region_code"], {"t": F.col("weight")})
-    totals = tot.groupBy("region_code").agg(F.sum("t").alias("total"))
-    var = zero_filled_variance(replicate_sums(tot, est.reps, ["region_code"], ["t"]),
-                               ["region_code"], "t", REPLICATES)
-    lonely = tot.join(n.where(F.col("n") == 1).select("stratum"), "stratum", "left_semi")
-    base = null_safe_join(totals, var, ["region_code"], "left")
-    # the design's PSU and single-PSU counts are one row; attach it by a constant key
-    base = base.withColumn("_one", F.lit(1)).join(
-        F.broadcast(design.withColumn("_one", F.lit(1))), "_one").drop("_one")
-    terms = null_safe_join(lonely, base.select("region_code", "total", "_p"), ["region_code"],
-                           "inner").groupBy("region_code").agg(
-        F.sum(F.pow(F.col("t") - F.col("total") / F.col("_p"), 2)).alias("_ss"),
-        F.count(F.lit(1)).alias("_c"))
-    out = null_safe_join(base, terms, ["region_code"], "left")
-    mean_sq = F.pow(F.col("total") / F.col("_p"), 2)
-    adjust = (F.col("var") + F.coalesce("_ss", F.lit(0.0))
-              + (F.col("_l") - F.coalesce("_c", F.lit(0))) * mean_sq)
+    out = single_psu_adjustment(tot, est.reps, n, ["region_code"], REPLICATES)
     return out.select("region_code", "total", F.sqrt("var").alias("se_certainty"),
-                      F.sqrt(adjust).alias("se_adjust"))
+                      F.sqrt("var_adjust").alias("se_adjust"))
 
 
 def headship_rate_ci(spark: SparkSession, data_dir: str) -> DataFrame:
