@@ -2,8 +2,10 @@
 
 import os
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lares.plans.survey import SurveyAnalysis
@@ -20,11 +22,12 @@ from tests.oracle import rows_of
 def split_table(src: str, out_dir: str, parts: int, order: list[str], start: int = 0,
                 stop: int | None = None) -> None:
     """Write row ranges of a table, in ``order``, as separate files (arrival chunks)."""
-    table = pq.read_table(src).to_pandas().sort_values(order, kind="stable")
-    size = -(-len(table) // parts)
+    table = pq.read_table(src)
+    table = table.take(pc.sort_indices(table, sort_keys=[(c, "ascending") for c in order]))
+    size = -(-table.num_rows // parts)
     for k in range(start, parts if stop is None else stop):
-        chunk = table.iloc[k * size:(k + 1) * size]
-        chunk.to_parquet(os.path.join(out_dir, f"part-{k:03d}.parquet"), index=False)
+        chunk = table.slice(k * size, size)
+        pq.write_table(chunk, os.path.join(out_dir, f"part-{k:03d}.parquet"))
 
 
 def same_rows(a, b):
@@ -58,10 +61,11 @@ def test_arrival_counts_over_batches(spark, tmp_path):
     job = ArrivalMonitor(spark, str(src), str(out), max_files_per_trigger=1)
     job.run()
     hh = read_table(spark, d, "households")
-    first = hh.groupBy("household_id").agg(F.min_by(F.struct("region_code", "received_at"),
-                                                    "received_at").alias("f"))
-    want = first.groupBy(F.col("f.region_code").alias("region_code"),
-                         F.to_date("f.received_at").alias("day")).agg(
+    # equal arrival times of one household are broken by region code, nulls last
+    order = Window.partitionBy("household_id").orderBy("received_at",
+                                                       F.col("region_code").asc_nulls_last())
+    first = hh.withColumn("k", F.row_number().over(order)).filter("k = 1")
+    want = first.groupBy("region_code", F.to_date("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("households"))
     assert same_rows(job.counts(), want)
 
