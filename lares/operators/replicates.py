@@ -8,7 +8,8 @@ replicate ``r`` picks PSU ``1 + H mod n``, ``H`` being the first 15 hex digits
 of ``md5('seed:stratum:replicate:slot')``. The result is reproducible from the
 seed under any partitioning and across task retries.
 
-The work is about PSUs x replicates rows: slots are exploded per PSU row,
+The work is about PSUs x replicates rows: slots are hash-partitioned over
+all shuffle partitions and exploded per PSU row,
 picks are counted with a grouped count (partial aggregation), and the counts
 are joined back to PSU ids on ``(stratum, psu number)``. Numbering PSUs within
 a stratum uses :func:`lares.operators.ordering.number_within_groups`, so a
@@ -45,7 +46,13 @@ def bootstrap_replicates(psus: DataFrame, stratum: str = "stratum", psu: str = "
     keys = psus.select(F.col(stratum).alias("stratum"), F.col(psu).alias("psu")).distinct()
     numbered = number_within_groups(keys, "stratum", "psu", out="psu_no", size="n")
     reps = F.sequence(F.lit(1), F.lit(replicates))
-    slots = numbered.where((F.col("n") > 1) & (F.col("psu_no") < F.col("n")))
+    # One row per PSU becomes one row per PSU and replicate: spread the PSU rows
+    # over all shuffle partitions first, since adaptive execution sizes the
+    # numbered table's partitions by its small input and the explode would then
+    # run in very few tasks.
+    parts = int(psus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = numbered.where((F.col("n") > 1) & (F.col("psu_no") < F.col("n"))) \
+        .repartition(parts, "stratum", "psu_no")
     draws = slots.select("stratum", "n", F.col("psu_no").alias("slot"),
                          F.explode(reps).alias("replicate"))
     draws = draws.withColumn("pick", hashed_pick(seed, F.col("stratum"), F.col("replicate"),
