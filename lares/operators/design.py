@@ -7,7 +7,7 @@ same id in two strata is two PSUs, so every PSU key is ``(stratum, psu)``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,22 +15,28 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class SurveyDesign:
+    """``psu_keys`` optionally gives the distinct ``(stratum, psu)`` keys of the
+    rows when they are cheaper to get elsewhere (from the household table, say)
+    than by a distinct over the rows; it must hold exactly the rows' PSUs."""
+
     rows: DataFrame
     stratum: str = "stratum"
     psu: str = "household_id"
     weight: str = "weight"
     base_weight: str = "base_weight"
+    psu_keys: DataFrame | None = None
 
     def domain(self, condition: Column) -> "SurveyDesign":
-        """Restrict to a subpopulation, keeping full-sample weights."""
-        return SurveyDesign(self.rows.where(condition), self.stratum, self.psu, self.weight,
-                            self.base_weight)
+        """Restrict to a subpopulation, keeping full-sample weights and PSUs."""
+        return replace(self, rows=self.rows.where(condition), psu_keys=self.psus())
 
     def with_rows(self, rows: DataFrame) -> "SurveyDesign":
-        return SurveyDesign(rows, self.stratum, self.psu, self.weight, self.base_weight)
+        return replace(self, rows=rows, psu_keys=None)
 
     def psus(self) -> DataFrame:
         """Distinct PSU keys ``(stratum, psu)``."""
+        if self.psu_keys is not None:
+            return self.psu_keys.select(self.stratum, self.psu)
         return self.rows.select(self.stratum, self.psu).distinct()
 
     def summary(self) -> DataFrame:

@@ -168,9 +168,18 @@ class SurveyAnalysis:
         rows = rows.withColumn("real_income", F.col("income") * F.col("factor"))
         return label_regions(rows, self.labels)
 
+    @cached_property
+    def psu_keys(self) -> DataFrame:
+        """``(stratum, household_id)`` of every frame household with a person: the
+        PSUs of the weighted person table, found from household ids alone (the
+        joins after the person-household join keep every row)."""
+        with_persons = self.table("persons").select("household_id")
+        return self.frame.select("stratum", "household_id").join(
+            with_persons, "household_id", "left_semi").select("stratum", "household_id")
+
     @cached_property
     def design(self) -> SurveyDesign:
-        return SurveyDesign(self.real_income)
+        return SurveyDesign(self.real_income, psu_keys=self.psu_keys)
 
     @cached_property
     def domain(self) -> DataFrame:
