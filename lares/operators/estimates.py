@@ -168,3 +168,32 @@ def single_psu_adjustment(totals: DataFrame, reps: DataFrame, strata_sizes: Data
     adjust = (F.col("var") + F.coalesce("_ss", F.lit(0.0))
               + (F.col("_l") - F.coalesce("_c", F.lit(0))) * mean_sq)
     return out.select(*groups, "total", "var", adjust.alias("var_adjust"))
+
+
+def recalibrated_replicate_totals(sample: DataFrame, domain: DataFrame, reps: DataFrame,
+                                  controls: DataFrame, groups: Sequence[str],
+                                  stratum: str = "stratum", psu: str = "household_id",
+                                  post_stratum: str = "post_stratum",
+                                  base_weight: str = "base_weight") -> DataFrame:
+    """Sparse replicate totals ``(groups..., replicate, t)`` of ``domain`` rows where
+    each replicate's weights are post-stratified again to ``controls``.
+
+    In replicate ``r`` a row weighs ``base * m_r(psu) * N_g / S_gr`` with ``S_gr``
+    the replicate's base-weight sum of post-stratum ``g`` over all ``sample`` rows.
+    Both tables are first reduced to one base-weight sum per PSU (and group and
+    post-stratum), so the replicate multipliers meet PSU rows, never person rows;
+    ``S_gr`` is one row per post-stratum and replicate. A group whose PSUs are not
+    drawn in a replicate has no row there (its total is 0).
+    """
+    keys = [F.col(stratum).alias("stratum"), F.col(psu).alias("psu")]
+    cells = [*groups, *([] if post_stratum in groups else [post_stratum])]
+    s = sample.groupBy(post_stratum, *keys).agg(F.sum(base_weight).alias("_b"))
+    d = domain.groupBy(*cells, *keys).agg(F.sum(base_weight).alias("_d"))
+    s_r = s.join(reps, ["stratum", "psu"], "inner").groupBy(post_stratum, "replicate").agg(
+        F.sum(F.col("_b") * F.col("multiplier")).alias("_s"))
+    d_r = d.join(reps, ["stratum", "psu"], "inner").groupBy(*cells, "replicate").agg(
+        F.sum(F.col("_d") * F.col("multiplier")).alias("_t"))
+    j = d_r.join(s_r, [post_stratum, "replicate"], "inner").join(
+        controls.select(post_stratum, "control"), post_stratum, "inner")
+    return j.groupBy(*groups, "replicate").agg(
+        F.sum(F.col("_t") * F.col("control") / F.col("_s")).alias("t"))

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lares.functions.aggregates import strict_sum
+from lares.operators.calibration import frame_controls
 from lares.operators.estimates import (ReplicateEstimator, dense_replicate_sums, null_safe_join,
-                                       psu_totals, single_psu_adjustment)
+                                       psu_totals, recalibrated_replicate_totals,
+                                       single_psu_adjustment, zero_filled_variance)
 from lares.plans.analysis_sql import analysis_ctes
 from lares.plans.survey import HEAD_ROLE, SurveyAnalysis, headship_rates, is_candidate
 
@@ -223,3 +225,25 @@ def housing_demand_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     demand = demand_by_region_table(a.housing_demand()).select("region_code", "demand")
     out = null_safe_join(demand, se, ["region_code"], "left")
     return est.with_interval(out, "demand").select("region_code", "demand", "se", "low", "high")
+
+
+def recalibrated_population_ci(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate population per region with bootstrap intervals whose replicates are
+    post-stratified again to the population controls.
+
+    ``se_plain`` is the interval's standard error without recalibration (as the
+    other interval queries compute it); ``se``, ``low`` and ``high`` carry
+    calibration's effect on variance, which for totals near a post-stratum's
+    control is a large reduction.
+    """
+    a, est = _setup(spark, data_dir)
+    cand = a.domain.where(is_candidate())
+    plain = est.total(cand, ["region_code"], name="population").select(
+        "region_code", "population", F.col("se").alias("se_plain"))
+    reps = recalibrated_replicate_totals(a.calibrated, cand, est.reps, frame_controls(a.frame),
+                                         ["region_code"])
+    var = zero_filled_variance(reps, ["region_code"], "t", REPLICATES)
+    out = null_safe_join(plain, var, ["region_code"], "left").withColumn(
+        "se", F.sqrt(F.coalesce(F.col("var"), F.lit(0.0))))
+    return est.with_interval(out, "population").select(
+        "region_code", "population", "se_plain", "se", "low", "high")

@@ -2,14 +2,18 @@
 
 import math
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from lares.functions.stats import student_t_quantile
 from lares.operators.design import SurveyDesign
-from lares.operators.estimates import ReplicateEstimator, psu_totals, single_psu_adjustment
+from lares.operators.calibration import frame_controls
+from lares.operators.estimates import (ReplicateEstimator, psu_totals,
+                                       recalibrated_replicate_totals, single_psu_adjustment)
 from lares.operators.ordering import number_within_groups
 from lares.operators.replicates import bootstrap_replicates
+from lares.plans.survey import SurveyAnalysis
 
 
 def three_psus(spark, extra=()):
@@ -107,3 +111,42 @@ def test_t_quantiles():
     assert student_t_quantile(0.975, 49) == pytest.approx(2.009575, abs=1e-6)
     assert student_t_quantile(0.975, 2) == pytest.approx(4.302653, abs=1e-6)
     assert student_t_quantile(0.025, 10) == pytest.approx(-2.228139, abs=1e-6)
+
+
+def test_recalibrated_totals_of_whole_post_strata_equal_controls(spark, small_dir):
+    a = SurveyAnalysis(spark, small_dir)
+    est = ReplicateEstimator(a.design, replicates=20, seed=7)
+    controls = frame_controls(a.frame)
+    reps = recalibrated_replicate_totals(a.calibrated, a.calibrated, est.reps, controls,
+                                         ["post_stratum"])
+    off = reps.join(controls, "post_stratum").where(
+        F.abs(F.col("t") - F.col("control")) > 1e-6 * F.col("control"))
+    assert reps.count() > 0
+    assert off.count() == 0
+
+
+def test_recalibrated_totals_match_person_level_computation(spark, small_dir):
+    a = SurveyAnalysis(spark, small_dir)
+    est = ReplicateEstimator(a.design, replicates=10, seed=3)
+    persons = a.calibrated.select("household_id", "stratum", "post_stratum", "base_weight",
+                                  "region_code", "age").toPandas()
+    mult = est.reps.toPandas().rename(columns={"psu": "household_id"})
+    ctrl = frame_controls(a.frame).toPandas()
+    want = {}
+    for r, m in mult.groupby("replicate"):
+        rows = persons.merge(m[["stratum", "household_id", "multiplier"]],
+                             on=["stratum", "household_id"])
+        rows["bw"] = rows["base_weight"] * rows["multiplier"]
+        sums = rows.groupby("post_stratum")["bw"].sum().rename("s").reset_index()
+        rows = rows.merge(sums, on="post_stratum").merge(ctrl, on="post_stratum")
+        rows["w"] = rows["bw"] * rows["control"] / rows["s"]
+        adults = rows[rows["age"] >= 18]
+        for region, w in adults.groupby("region_code", dropna=False)["w"].sum().items():
+            want[(None if pd.isna(region) else int(region), int(r))] = w
+    domain = a.calibrated.where(F.col("age") >= 18)
+    got = recalibrated_replicate_totals(a.calibrated, domain, est.reps, frame_controls(a.frame),
+                                        ["region_code"]).collect()
+    got = {(g["region_code"], g["replicate"]): g["t"] for g in got}
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert abs(got[k] - v) <= 1e-6 * max(1.0, abs(v)), k
