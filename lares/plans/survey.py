@@ -110,7 +110,11 @@ class SurveyAnalysis:
 
     @cached_property
     def household_load(self) -> HouseholdLoad:
-        return load_households(self.table("households"))
+        # Household ids are never NULL; saying so makes the frame's plan the same
+        # in the person join (which infers the filter) and in the controls, so
+        # Spark deduplicates households once and reuses that exchange.
+        raw = self.table("households").where(F.col("household_id").isNotNull())
+        return load_households(raw)
 
     @cached_property
     def frame(self) -> DataFrame:
