@@ -125,7 +125,7 @@ def demand_convention_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def housing_demand_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Housing demand where persons alike on household, role, age and raw incomes
-    count once per alike person (as the original analysis' income join does)."""
+    count once per alike person (as a join of income back on those columns would)."""
     return SurveyAnalysis(spark, data_dir, literal=True).housing_demand()
 
 

@@ -4,7 +4,7 @@ The analyses in :mod:`lares.plans.housing` chain these steps; here each one is
 a job of its own, so it can be inspected, tested or reused: reading the text
 files leniently, choosing and renaming columns, recoding income codes, banding
 ages and incomes, the filters of the analysis universe, the natural joins of
-the original analysis and the join of map shapes to demand.
+the analysis and the join of map shapes to demand.
 """
 
 from __future__ import annotations
