@@ -14,6 +14,7 @@ from lares.operators.estimates import (ReplicateEstimator, psu_totals,
 from lares.operators.ordering import number_within_groups
 from lares.operators.replicates import bootstrap_replicates
 from lares.plans.survey import SurveyAnalysis
+from tests.conftest import data_dir
 
 
 def three_psus(spark, extra=()):
@@ -150,3 +151,13 @@ def test_recalibrated_totals_match_person_level_computation(spark, small_dir):
     assert got.keys() == want.keys()
     for k, v in want.items():
         assert abs(got[k] - v) <= 1e-6 * max(1.0, abs(v)), k
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_psu_keys_are_the_weighted_tables_psus(spark, scale):
+    a = SurveyAnalysis(spark, data_dir(scale))
+    keys = a.psu_keys
+    from_rows = a.real_income.select("stratum", "household_id").distinct()
+    assert keys.count() == from_rows.count()
+    assert keys.exceptAll(from_rows).count() == 0
+    assert from_rows.exceptAll(keys).count() == 0
