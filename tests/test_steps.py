@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from lares.operators import columns
 from lares.plans import prices, steps
 from lares.plans.housing import INCOME_BANDS, demand_by_region_income, demand_wide
-from lares.sources.person_lines import PERSON_LINE_FIELDS
+from lares.sources.delimited import read_delimited, scan_delimited_lines
+from lares.sources.person_lines import PERSON_LINE_FIELDS, read_text_lines
 from tests.conftest import data_dir
 from tests.oracle import assert_same, rows_of
 
@@ -128,3 +129,28 @@ def test_demand_with_shapes_keeps_every_demand_row(spark, odd_dir):
     # a row without a region name can match no shape
     assert shaped.where(F.col("region_name").isNull() & F.col("geometry").isNotNull()).count() == 0
     assert shaped.where(F.col("geometry").isNotNull()).count() > 0
+
+
+def test_delimited_text_files_read_both_ways(spark, tmp_path):
+    # made-up person file for the test: padded fields, 'NA', an empty field,
+    # a decimal comma, text in a number field and a short line
+    text = ("Household_ID;person_no;region_code;role;age;inc1;inc2;inc3;inc4;inc5;inc6\n"
+            " 10 ;1;5;1;40;1200;0;0;0;0;0\n"
+            "10;2;5;2;NA;;0;0;0;0;0\n"
+            "11;1;7;1;33;1,5;0;0;0;0;0\n"
+            "11;2;7;x;20;0;0;0;0;0;0\n"
+            "12;1;9\n")
+    path = tmp_path / "people.csv"
+    path.write_text(text, encoding="utf-8")
+    lines = read_text_lines(spark, str(path))
+    lenient = scan_delimited_lines(lines, PERSON_LINE_FIELDS).orderBy("line_no").collect()
+    assert [r["line_no"] for r in lenient] == [2, 3, 4, 5, 6]
+    assert lenient[0]["household_id"] == 10 and lenient[0]["inc1"] == 1200
+    assert lenient[1]["age"] is None and lenient[1]["inc1"] is None
+    assert lenient[2]["inc1"] is None and lenient[3]["role"] is None
+    assert lenient[4]["region_code"] == 9 and lenient[4]["role"] is None
+    schema = ", ".join(f"{f} bigint" for f in PERSON_LINE_FIELDS)
+    csv = read_delimited(spark, str(path), schema).collect()
+    assert len(csv) == 5
+    assert csv[0]["household_id"] == 10 and csv[1]["age"] is None
+    assert csv[4]["household_id"] == 12 and csv[4]["role"] is None
