@@ -247,3 +247,52 @@ def recalibrated_population_ci(spark: SparkSession, data_dir: str) -> DataFrame:
         "se", F.sqrt(F.coalesce(F.col("var"), F.lit(0.0))))
     return est.with_interval(out, "population").select(
         "region_code", "population", "se_plain", "se", "low", "high")
+
+
+def recalibrated_demand_replicates(a: SurveyAnalysis, est: ReplicateEstimator) -> DataFrame:
+    """``(region_code, replicate, demand)`` for replicates 1..R, each replicate's
+    weights post-stratified again: age-band rates and cell populations are both
+    recalibrated replicate totals. A region without a drawn candidate has demand 0;
+    a needed rate that is undefined in a replicate makes that replicate's demand NULL.
+    """
+    controls = frame_controls(a.frame)
+    roles = a.domain.where(F.col("role_class").isNotNull())
+    hn = recalibrated_replicate_totals(a.calibrated, roles, est.reps, controls,
+                                       ["age_band", "role_class"])
+    rates = hn.groupBy("age_band", "replicate").agg(
+        F.sum(F.when(F.col("role_class") == "head", F.col("t"))).alias("_h"),
+        F.sum("t").alias("_all")).select(
+        "age_band", "replicate", F.try_divide(F.col("_h"), F.col("_all")).alias("_rate"))
+    cells = ["region_code", "income_band", "age_band"]
+    pops = recalibrated_replicate_totals(a.calibrated, a.domain.where(is_candidate()), est.reps,
+                                         controls, cells)
+    # replicate rates: one row per age band and replicate, a bounded table
+    j = pops.join(F.broadcast(rates), ["age_band", "replicate"], "left")
+    sparse = j.groupBy("region_code", "replicate").agg(
+        strict_sum(F.col("t") * F.col("_rate")).alias("demand"), F.lit(True).alias("_drawn"))
+    grid = a.domain.where(is_candidate()).select("region_code").distinct().withColumn(
+        "replicate", F.explode(F.sequence(F.lit(1), F.lit(est.replicates))))
+    dense = null_safe_join(grid, sparse, ["region_code", "replicate"], "left")
+    return dense.select("region_code", F.col("replicate").cast("int"),
+                        F.when(F.col("_drawn").isNull(), F.lit(0.0)).otherwise(F.col("demand"))
+                        .alias("demand"))
+
+
+def recalibrated_demand_ci(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Housing demand per region with bootstrap intervals whose replicates are
+    post-stratified again, for both the headship rates and the candidate population.
+
+    ``se_plain`` is the standard error of :func:`housing_demand_ci` (replicates not
+    recalibrated); replicates with an undefined rate are left out, as there.
+    """
+    from lares.plans.housing import demand_by_region_table
+    a, est = _setup(spark, data_dir)
+    reps = recalibrated_demand_replicates(a, est)
+    se = reps.groupBy("region_code").agg(F.stddev_samp("demand").alias("se"))
+    plain = housing_demand_ci(spark, data_dir).select("region_code",
+                                                      F.col("se").alias("se_plain"))
+    demand = demand_by_region_table(a.housing_demand()).select("region_code", "demand")
+    out = null_safe_join(null_safe_join(demand, se, ["region_code"], "left"), plain,
+                         ["region_code"], "left")
+    return est.with_interval(out, "demand").select("region_code", "demand", "se_plain", "se",
+                                                   "low", "high")

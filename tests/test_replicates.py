@@ -161,3 +161,41 @@ def test_psu_keys_are_the_weighted_tables_psus(spark, scale):
     assert keys.count() == from_rows.count()
     assert keys.exceptAll(from_rows).count() == 0
     assert from_rows.exceptAll(keys).count() == 0
+
+
+def test_recalibrated_demand_replicates_match_person_level_computation(spark, small_dir):
+    from lares.plans.estimates import recalibrated_demand_replicates
+    a = SurveyAnalysis(spark, small_dir)
+    est = ReplicateEstimator(a.design, replicates=8, seed=5)
+    got = {(r["region_code"], r["replicate"]): r["demand"]
+           for r in recalibrated_demand_replicates(a, est).collect()}
+    cal = a.calibrated.select("household_id", "stratum", "post_stratum", "base_weight").toPandas()
+    dom = a.domain.select("household_id", "stratum", "post_stratum", "base_weight", "region_code",
+                          "role", "age_band", "income_band").toPandas()
+    mult = est.reps.toPandas().rename(columns={"psu": "household_id"})
+    ctrl = frame_controls(a.frame).toPandas()
+    regions = {None if pd.isna(v) else int(v)
+               for v in dom[dom["role"].notna() & ~dom["role"].isin([1, 2, 3])]["region_code"]}
+    want = {}
+    for r in range(1, 9):
+        m = mult[mult["replicate"] == r][["stratum", "household_id", "multiplier"]]
+        s = cal.merge(m, on=["stratum", "household_id"])
+        s["bw"] = s["base_weight"] * s["multiplier"]
+        ratio = s.groupby("post_stratum")["bw"].sum().rename("s").reset_index().merge(
+            ctrl, on="post_stratum")
+        ratio["k"] = ratio["control"] / ratio["s"]
+        d = dom.merge(m, on=["stratum", "household_id"]).merge(ratio[["post_stratum", "k"]],
+                                                                on="post_stratum")
+        d["w"] = d["base_weight"] * d["multiplier"] * d["k"]
+        known = d[d["role"].notna()]
+        heads = known[known["role"] == 1].groupby("age_band")["w"].sum()
+        every = known.groupby("age_band")["w"].sum()
+        rate = (heads.reindex(every.index).fillna(0.0) / every).to_dict()
+        cand = d[d["role"].notna() & ~d["role"].isin([1, 2, 3])]
+        for region in regions:
+            rows = cand[cand["region_code"].isna() if region is None
+                        else cand["region_code"] == region]
+            want[(region, r)] = float((rows["w"] * rows["age_band"].map(rate)).sum())
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert abs(got[k] - v) <= 1e-6 * max(1.0, abs(v)), (k, got[k], v)
