@@ -199,3 +199,17 @@ def test_recalibrated_demand_replicates_match_person_level_computation(spark, sm
     assert got.keys() == want.keys()
     for k, v in want.items():
         assert abs(got[k] - v) <= 1e-6 * max(1.0, abs(v)), (k, got[k], v)
+
+
+def test_recalibrated_demand_reports_the_plain_interval_error(spark, small_dir):
+    from lares.plans.estimates import housing_demand_ci, recalibrated_demand_ci
+    plain = {r["region_code"]: (r["demand"], r["se"])
+             for r in housing_demand_ci(spark, small_dir).collect()}
+    recal = recalibrated_demand_ci(spark, small_dir).collect()
+    assert {r["region_code"] for r in recal} == set(plain)
+    for r in recal:
+        demand, se = plain[r["region_code"]]
+        assert math.isclose(r["demand"], demand, rel_tol=1e-9)
+        assert (r["se_plain"] is None and se is None) or \
+            math.isclose(r["se_plain"], se, rel_tol=1e-9, abs_tol=1e-9)
+        assert r["se"] >= 0.0
