@@ -10,14 +10,14 @@ a sequence is full, so that only one sequence of a merging task stays partly emp
 from __future__ import annotations
 
 import os
-import unicodedata
+import re
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +25,11 @@ from tokenizers import Tokenizer
 
 from lares.llm.tables import saved
 
-#: How the vocabulary's tokenizer splits a text before it merges letters.
-PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+", regex.IGNORECASE)
-KEPT_WORDS = 400_000
+#: How the vocabulary's tokenizer splits an ASCII text before it merges letters.
+PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-z]+|[0-9]|[^\sa-z0-9]+")
+#: Words kept in each of two stores; when the newer one is full, it replaces the older.
+KEPT_WORDS = 250_000
+PROBE = "They've 12 OK's; don't: a_b (c)... Été 3x"
 ID_BYTES = 4
 #: Open windows that one merging task lays end to end, about.
 MERGED_TOGETHER = 4096
@@ -37,37 +39,31 @@ PIECE = "start long, length long, doc_tokens long, sequence_id long, offset long
 class WordIds(dict):
     """Maps a word between blanks to its token ids, as little-endian 32-bit numbers.
 
-    The tokenizer never joins letters over white space or over the borders of ``PARTS``,
-    so the ids of a text are those of its parts in order.
+    The tokenizer must lower-case texts and never join letters over white space or over the
+    borders of ``PARTS``, so that the ids of a text are those of its parts in order.
     """
 
     def __init__(self, file: str):
-        super().__init__({"": b""})
+        super().__init__()
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(file)
-        self.parts: dict[str, bytes] = {}
+        self.merge = self.tokenizer.model.tokenize
+        if b"".join(map(self.__getitem__, PROBE.split(" "))) != self.encoded(PROBE):
+            raise ValueError(f"{file} doesn't tokenize word by word")
 
     def encoded(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
+        if (ids := self.older.get(word)) is not None:
+            pass
+        elif word.isascii() and word.isprintable() and "<|" not in word:
+            ids = array("I", [token.id for part in PARTS.findall(word.lower()) for token in self.merge(part)]).tobytes()
+        else:
+            ids = self.encoded(word)
         if len(self) >= KEPT_WORDS:
+            self.older = dict(self)
             self.clear()
-            self[""] = b""
-        if len(self.parts) >= KEPT_WORDS:
-            self.parts.clear()
-        lower = word.lower()
-        # Letters that change their number by normal form or case could move a border.
-        if "<|" in word or len(lower) != len(word) or not unicodedata.is_normalized("NFC", word) \
-                or not unicodedata.is_normalized("NFC", lower):
-            return self.encoded(word)
-        found = []
-        for part in PARTS.findall(lower if word.isascii() else word):
-            if (ids := self.parts.get(part)) is None:
-                ids = self.encoded(part)
-                if len(part) <= 64:
-                    self.parts[part] = ids
-            found.append(ids)
-        ids = b"".join(found)
         if len(word) <= 64:
             self[word] = ids
         return ids
@@ -162,7 +158,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int =
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence, used = (1 << 62) + (TaskContext.get().partitionId() << 32), 0
-        for batch in batches:
+        for batch in (b.slice(k, 500) for b in batches for k in range(0, b.num_rows, 500)):
             pieces = []
             for row in batch.to_pylist():
                 start, data = row["start"], row["ids"]
