@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lares.llm import (html_text, jaccard_join, language, line_labels, packing, quality_model,
-                       sharding, token_counts, toxicity)
+from lares.llm import (benchmark_overlap, html_text, jaccard_join, language, line_labels,
+                       packing, quality_model, sharding, token_counts, toxicity)
 from lares.sources.tables import read_table
 
 
@@ -76,3 +76,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of every document under links of 85 percent shared four-word shingles."""
     return jaccard_join.link_documents(read_table(spark, data_dir, "documents"), size=4, percent=85)
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document that contains a benchmark item, with the item."""
+    return benchmark_overlap.benchmark_overlap(read_table(spark, data_dir, "documents"),
+                                               read_table(spark, data_dir, "benchmark"))
