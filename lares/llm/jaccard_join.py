@@ -4,7 +4,7 @@ Jaccard distance is a metric, and the join works by pivots:
 
 1. Documents with equal shingle sets form a class; only one of each class goes on.
 2. Two linked sets share one of their first shingles in any fixed order of all shingles. Documents
-   that share one make up a region around a pivot, the document that has the shingle earliest. The order puts
+   that share one make up a region around a pivot, the one that shares most with others. The order puts
    shingles that many documents have last, so unrelated documents seldom meet.
 3. Each document is compared with its pivots. Two documents of a region can only be linked if their
    distances to the pivot differ by the radius at most, so the region is cut into shells of that width,
@@ -33,6 +33,8 @@ from lares.llm.words import LOWER, U64, Chunk, find_words, mix, span_hashes, tex
 TOGETHER = 1000
 #: Shingles that count as common: those that the most documents have. They only set the order.
 MOST_COMMON = 200_000
+#: Percent of a document's shingles that are looked at beyond those of which linked documents share one.
+MORE = 4
 
 
 def shingles(chunk: Chunk, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -112,14 +114,41 @@ def linked_in_group(sets: list[np.ndarray], percent: int) -> list[tuple[int, int
     return links
 
 
+def near_in_size(shared: DataFrame, percent: int) -> DataFrame:
+    """(id, item) of the first items that documents share with others of like size, if they share enough of them.
+
+    ``shared`` has (id, item, place, n_shingles); in the result ``item`` also stands for the size. The number of items is
+    a document's distance from the empty set, and linked documents' numbers differ by the factor
+    ``percent`` / 100 at most. Sizes are cut into steps of that factor, and each document is also copied to the next step.
+
+    Each first item that is looked at beyond the least number must be shared too, so within one step a linked document
+    shares about ``MORE`` percent of its items. A phrase that unrelated documents have in common is less. Where just
+    two documents meet, what they don't share before the item mustn't be too much already.
+    """
+    step = F.floor(F.log(F.col("n_shingles").cast("double")) / F.lit(-np.log(percent / 100) + 1e-9))
+    sized = shared.withColumn("step", F.explode(F.array(step, step + 1))).select(
+        "id", "step", "place", "n_shingles", F.xxhash64("item", "step").alias("item"))
+    for _ in range(2):
+        groups = sized.groupBy("item").agg(F.count("*").alias("n"))
+        sized = sized.join(groups.where("n > 1").select("item"), "item")
+        enough = sized.groupBy("id", "step").agg(F.count("*").alias("n"), F.max("n_shingles").alias("size")) \
+            .where(f"n >= 1 + floor(floor(size * {percent} / 100) * {MORE} / 100)").select("id", "step")
+        sized = saved(sized.join(enough, ["id", "step"]), "sharing")
+    groups = sized.groupBy("item").agg(F.count("*").alias("n"), F.sum("place").alias("before"), F.sum("n_shingles").alias("size"))
+    meet = groups.where(f"n > 2 OR n = 2 AND before * {100 + percent} <= size * {100 - percent}").select("item")
+    return sized.join(meet, "item").select("id", "item")
+
+
 def jaccard_links(sets: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all documents that similarity connects.
 
     ``sets`` has (id, items): different documents with their items in the common order. ``shared`` has
-    (id, item, place): the first items that are shared, with their places in the order.
+    (id, item): the first items that are shared.
     """
     radius = 1 - percent / 100
-    pivots = shared.groupBy("item").agg(F.min(F.struct("place", "id")).getField("id").alias("pivot"))
+    # The same few documents should be the pivots of a group of near copies, and lie in its middle: those that share most.
+    middle = shared.groupBy("id").agg((-F.count("*")).alias("rank"))
+    pivots = shared.join(middle, "id").groupBy("item").agg(F.min(F.struct("rank", "id")).getField("id").alias("pivot"))
     regions = shared.join(pivots, "item").where("id != pivot").select("pivot", "id").distinct()
     sizes = regions.groupBy("pivot").agg(F.count("*").alias("members"))
     rows = (regions.join(sets, "id").withColumnRenamed("items", "own")
@@ -203,7 +232,7 @@ def link_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
                 n = len(chunk.bounds) - 1
                 count = np.bincount(row, minlength=n)
                 place = np.arange(len(row)) - np.searchsorted(row, np.arange(n))[row]
-                first = place <= (count - -(-percent * count // 100))[row]
+                first = place <= (count - -(-percent * count // 100) + count * MORE // 100)[row]
                 total = np.concatenate([np.zeros(1, U64), np.cumsum(mix(item.astype(U64) + U64(1)), dtype=U64)])
                 ends = np.searchsorted(row, np.arange(n + 1))
                 yield pa.RecordBatch.from_arrays(
@@ -225,9 +254,11 @@ def link_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
     copies = saved(classes.where("n_copies > 1"), "copies")
     # Of each class the smallest id goes on; classes of one need no look-up.
     later = one.join(copies, ["mark", "n_shingles"], "left").where("id IS NULL OR id = doc_id")
-    firsts = later.select(F.col("doc_id").alias("id"), F.posexplode("first_items").alias("place", "item"))
+    # One exchange by item serves the count and the join.
+    firsts = later.select(F.col("doc_id").alias("id"), "n_shingles", F.posexplode("first_items").alias("place", "item")) \
+        .repartition("item")
     often = firsts.groupBy("item").agg(F.count("*").alias("n")).where("n > 1").select("item")
-    meeting = saved(firsts.join(often, "item").distinct(), "meeting")
+    meeting = saved(near_in_size(saved(firsts.join(often, "item").distinct(), "meeting"), percent), "meeting-sizes")
     candidates = meeting.select(F.col("id").alias("doc_id")).distinct()
     sets = saved(docs.join(candidates, "doc_id", "left_semi").select("doc_id", "text")
                  .mapInArrow(items, "id long, items array<long>").dropDuplicates(["id"]), "sets")
