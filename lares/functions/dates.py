@@ -26,7 +26,7 @@ def parse_mdy(text: str | Column) -> Column:
     Accepts M/D/YYYY, M-D-YYYY (one or two digit month and day), M/D/YY (year
     2000+YY) and MMDDYYYY, after trimming white space.
     """
-    t = F.trim(col(text))
+    t = F.regexp_replace(col(text), r"^\s+|\s+$", "")
     iso = None
     for pattern, repl in MDY_LAYOUTS:
         cond = t.rlike(pattern)
@@ -44,3 +44,8 @@ def period_of(date: str | Column) -> Column:
 def month_name_pt(date: str | Column) -> Column:
     """Full lower-case Portuguese month name of a date."""
     return F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES_PT]), F.month(col(date)))
+
+
+def utc_day(timestamp: str | Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col(timestamp)) / 86400).cast("int"))

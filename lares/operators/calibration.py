@@ -49,7 +49,8 @@ def post_stratify(rows: DataFrame, controls: DataFrame, post_stratum: str = "pos
                F.raise_error(F.concat(F.lit("post-stratum without population control: "),
                                       F.col(post_stratum).cast("string"))))
         .otherwise(F.col("control") / F.col("_sample_weight")).cast("double").alias("_ratio"))
-    return (rows.join(ratio, post_stratum, "left")
+    # One row per post-stratum; without the broadcast, few keys would gather all rows.
+    return (rows.join(F.broadcast(ratio), post_stratum, "left")
             .withColumn(out, F.col(base_weight) * F.col("_ratio")).drop("_ratio"))
 
 

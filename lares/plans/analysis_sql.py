@@ -69,9 +69,9 @@ factors AS (
   FROM changes a
 ),
 persons_d AS (
-  SELECT DISTINCT household_id, person_no, region_code, role, age,
+  SELECT household_id, person_no, region_code, role, age,
          inc1, inc2, inc3, inc4, inc5, inc6, received_at
-  FROM persons WHERE {p_where}
+  FROM (SELECT DISTINCT * FROM persons) WHERE {p_where}
 ),
 person_rows0 AS (
   SELECT p.*, f.stratum, f.base_weight, f.post_stratum, f.population, f.period,

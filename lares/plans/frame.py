@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lares.functions.dates import month_name_pt, parse_mdy, period_of
+from lares.functions.dates import month_name_pt, parse_mdy, period_of, utc_day
 from lares.functions.recode import INCOME_FIELDS, NOT_APPLICABLE_CODES, UNKNOWN_CODES, classify_role
 from lares.operators.calibration import calibration_audit as audit_table
 from lares.operators.calibration import control_totals as control_table
@@ -134,7 +134,7 @@ def persons_with_households(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_visit_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interview dates of every distinct household row, parsed month-first."""
-    rows = read_table(spark, data_dir, "households").select(*HOUSEHOLD_COLUMNS).distinct()
+    rows = read_table(spark, data_dir, "households").distinct()
     date = parse_mdy(F.col("visit_date"))
     return rows.select("household_id", "visit_date", date.alias("date")).select(
         "household_id", "visit_date", "date", period_of("date").alias("period"),
@@ -166,7 +166,7 @@ def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample weight, control, ratio and problems per post-stratum."""
     a = SurveyAnalysis(spark, data_dir)
-    return audit_table(a.calibrated, control_table(a.household_load.households))
+    return audit_table(a.calibrated, control_table(a.table("households")))
 
 
 def survey_design_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,7 +279,7 @@ def late_arrivals_report(spark: SparkSession, data_dir: str, late_days: int = 30
     frame = SurveyAnalysis(spark, data_dir).frame
     day = parse_mdy(F.col("visit_date"))
     rows = frame.withColumn("_day", day).where(F.col("_day").isNotNull()).withColumn(
-        "lag_days", F.datediff(F.to_date("received_at"), F.col("_day")))
+        "lag_days", F.datediff(utc_day("received_at"), F.col("_day")))
     return rows.groupBy("region_code", "period").agg(
         F.count(F.lit(1)).alias("households"),
         F.count(F.when(F.col("lag_days") > late_days, True)).alias("late_households"),

@@ -29,8 +29,8 @@ from lares.sources.tables import read_table
 PERSON_KEYS = ("household_id", "person_no")
 
 # Reference SQL (DuckDB) stating what the steps return, over the tables as views.
-_DISTINCT_PERSONS = """(SELECT DISTINCT household_id, person_no, region_code, role, age,
-  inc1, inc2, inc3, inc4, inc5, inc6, received_at FROM persons)"""
+_DISTINCT_PERSONS = """(SELECT household_id, person_no, region_code, role, age,
+  inc1, inc2, inc3, inc4, inc5, inc6, received_at FROM (SELECT DISTINCT * FROM persons))"""
 _RECODE = ("CASE WHEN {c} IS NULL OR {c} IN (77777, 88888) THEN NULL "
            "WHEN {c} IN (66666, 99999) THEN 0.0 ELSE CAST({c} AS DOUBLE) END")
 _STEP_COLUMNS = "household_id, person_no, region_code, role, age, weight, real_income"

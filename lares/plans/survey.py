@@ -103,7 +103,7 @@ class SurveyAnalysis:
         if df is None:
             df = read_table(self.spark, self.data_dir, name)
         if self.cutoff is not None and name in ("households", "persons"):
-            df = df.where(F.col("received_at") <= F.to_timestamp(F.lit(self.cutoff)))
+            df = df.where(F.col("received_at") <= F.to_timestamp(F.lit(f"{self.cutoff} UTC")))
         return df
 
     # -- deliveries ----------------------------------------------------------

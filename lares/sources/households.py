@@ -51,7 +51,7 @@ def household_problem() -> Column:
 
 def clean_visit_text(c: Column) -> Column:
     """Trim white space around a text field; empty text becomes NULL."""
-    t = F.trim(c)
+    t = F.regexp_replace(c, r"^\s+|\s+$", "")
     return F.when(t != "", t)
 
 
@@ -69,5 +69,5 @@ def load_households(raw: DataFrame) -> HouseholdLoad:
 
 
 def households_as_of(raw: DataFrame, cutoff: str) -> HouseholdLoad:
-    """The sampling frame as it stood at ``cutoff``: only rows received by then count."""
-    return load_households(raw.where(F.col("received_at") <= F.to_timestamp(F.lit(cutoff))))
+    """The sampling frame as it stood at ``cutoff`` (UTC): only rows received by then count."""
+    return load_households(raw.where(F.col("received_at") <= F.to_timestamp(F.lit(f"{cutoff} UTC"))))

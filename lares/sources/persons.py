@@ -26,8 +26,12 @@ class PersonLoad(NamedTuple):
 
 
 def distinct_persons(raw: DataFrame) -> DataFrame:
-    """Person rows with exact repeats removed (``proj_factor`` is not carried)."""
-    return raw.select(*PERSON_COLUMNS).distinct()
+    """Person rows with exact repeats removed.
+
+    Rows that differ in any delivered column, also in ``proj_factor``, which isn't carried on, are
+    different people.
+    """
+    return raw.distinct().select(*PERSON_COLUMNS)
 
 
 def load_persons(raw: DataFrame, households: DataFrame) -> PersonLoad:
