@@ -24,6 +24,8 @@ UNITS = ("mm cm km ft mi mg kg lb oz ml sec min hr hrs day days hour hours minut
          "months year years meter meters metre metres mile miles foot feet inch inches gram grams kilogram kilograms "
          "kilometer kilometers liter liters litre litres pound pounds ounce ounces dollar dollars euro euros cent cents "
          "percent degrees mph kmh")
+#: Words that an occurrence's windows may lie beside their place.
+SHIFT = 3
 WORD = rf"{DIGITS}|\p{{L}}[\p{{L}}\p{{M}}]*|[{NAME}-{UNIT}]"
 
 
@@ -58,20 +60,42 @@ def benchmark_windows(benchmark: DataFrame, size: int, least_literal: int) -> Da
                     F.slice("item_words", F.col("at") + 1, size).alias("values")).distinct())
 
 
-def slot_check(found: DataFrame, docs: DataFrame, windows: DataFrame, size: int) -> DataFrame:
-    """(doc_id, item_id, consistent, changed): whether each value of the item has one value in the document, and
-    whether any of them differs."""
-    slots = found.where("has_slots")
-    texts = docs.join(slots.select("doc_id").distinct(), "doc_id", "left_semi") \
+def with_slots(found: DataFrame, docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """``found`` with the values behind each window's placeholders as ``slots``: of the item and of the document."""
+    slotted = found.where("has_slots")
+    texts = docs.join(slotted.select("doc_id").distinct(), "doc_id", "left_semi") \
         .select("doc_id", plain_words(F.col("text")).alias("words"))
-    pairs = (slots.join(windows.select("item_id", "at", "template", "values"), ["item_id", "at"]).join(texts, "doc_id")
-             .select("doc_id", "item_id", F.explode(F.arrays_zip(
-                 "template", "values", F.slice("words", F.col("place") + 1, size).alias("own"))).alias("slot"))
-             .where(F.col("slot.template").isin(NAME, NUMBER, UNIT))
-             .select("doc_id", "item_id", F.col("slot.values").alias("old"), F.col("slot.own").alias("new")))
-    return (pairs.groupBy("doc_id", "item_id", "old").agg(F.min("new").alias("low"), F.max("new").alias("high"))
-            .groupBy("doc_id", "item_id").agg(F.min(F.col("low") == F.col("high")).alias("consistent"),
-                                              F.max(F.col("high") != F.col("old")).alias("changed")))
+    own = F.slice("words", F.col("place") + 1, F.size("template"))
+    slots = F.filter(F.arrays_zip("template", F.col("values").alias("old"), own.alias("new")),
+                     lambda slot: slot["template"].isin(NAME, NUMBER, UNIT))
+    slotted = (slotted.join(windows.where("has_slots").select("item_id", "at", "template", "values"), ["item_id", "at"])
+               .join(texts, "doc_id")
+               .select(*found.columns, F.transform(slots, lambda slot: F.struct(
+                   slot["old"].alias("old"), slot["new"].alias("new"))).alias("slots")))
+    return slotted.unionByName(found.where("NOT has_slots"), allowMissingColumns=True)
+
+
+def occurrences(found: DataFrame) -> DataFrame:
+    """(doc_id, item_id, windows, changed) of every place where a document may hold an item.
+
+    An occurrence has the windows that lie where the item's order wants them, or up to ``SHIFT`` words beside it, as
+    after an added word. All windows of a document together are one more, for items in scattered parts.
+    Windows with placeholders count if each value of the item has one value in the occurrence.
+    """
+    start = F.col("place") - F.col("at")
+    starts = F.concat(F.array(F.lit(None).cast("int")), F.sequence(start - SHIFT, start + SHIFT))
+    near = (found.withColumn("start", F.explode(starts))
+            .groupBy("doc_id", "item_id", "start", "at", "has_slots")
+            .agg(F.min(F.struct(F.abs(start - F.col("start")).alias("beside"), "place", "slots")).alias("best")))
+    # An occurrence has each window of its item once at most, so these arrays are no longer than the item.
+    slots = F.array_distinct(F.flatten(F.collect_list("best.slots")))
+    consistent = F.size("slots") == F.size(F.array_distinct("slots.old"))
+    return (near.groupBy("doc_id", "item_id", "start")
+            .agg(slots.alias("slots"), F.collect_set(F.when(~F.col("has_slots"), F.col("at"))).alias("plain"),
+                 F.collect_set(F.when(F.col("has_slots"), F.col("at"))).alias("slotted"))
+            .select("doc_id", "item_id",
+                    F.when(consistent, F.array_union("plain", "slotted")).otherwise(F.col("plain")).alias("windows"),
+                    (consistent & F.exists("slots", lambda slot: slot["old"] != slot["new"])).alias("changed")))
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, size: int = 8, least_windows: int = 6,
@@ -80,8 +104,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, size: int = 8, leas
 
     A document contains an item if it has at least ``least_windows`` of its windows of ``size`` words, or the part
     ``least_share`` of them. Windows with fewer than ``least_literal`` words besides placeholders don't
-    count, nor do windows with placeholders whose values don't fit. ``changed`` tells items with other values
-    than in the benchmark. Items and documents of fewer than ``size`` words, null or empty texts and rows with null ids
+    count, nor do windows with placeholders whose values don't fit. Each occurrence is judged by itself, and the longest
+    one is given. ``changed`` tells items with other values than in the benchmark. Items and documents of fewer than ``size`` words, null or empty texts and rows with null ids
     match nothing; repeated rows count once; other columns are ignored.
     """
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
@@ -95,10 +119,11 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, size: int = 8, leas
     found = saved(saved(met, "met").join(windows.select("hash", "item_id", "at", "has_slots"), "hash")
                   .select("doc_id", "item_id", "place", "at", "has_slots"), "found")
     of_item = windows.groupBy("item_id").agg(F.countDistinct("at").alias("of_item"))
-    counted = (found.join(slot_check(found, docs, windows, size), ["doc_id", "item_id"], "left")
-               .where("NOT has_slots OR consistent")
-               .groupBy("doc_id", "item_id").agg(F.countDistinct("at").alias("n_windows"),
-                                                 F.coalesce(F.max("changed"), F.lit(False)).alias("changed")))
     share = F.col("n_windows") / F.col("of_item")
-    return (counted.join(of_item, "item_id").where((F.col("n_windows") >= least_windows) | (share >= least_share))
-            .select("doc_id", "item_id", "n_windows", share.alias("share"), "changed"))
+    # Of equally long occurrences one with the item's own values comes first.
+    best = F.max(F.struct("n_windows", "share", (~F.col("changed")).alias("same"))).alias("best")
+    return (occurrences(with_slots(found, docs, windows)).withColumn("n_windows", F.size("windows").cast("long"))
+            .join(of_item, "item_id").withColumn("share", share)
+            .where((F.col("n_windows") >= least_windows) | (F.col("share") >= least_share))
+            .groupBy("doc_id", "item_id").agg(best)
+            .select("doc_id", "item_id", "best.n_windows", "best.share", (~F.col("best.same")).alias("changed")))

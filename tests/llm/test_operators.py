@@ -112,6 +112,19 @@ def test_benchmark_items_with_other_values(spark, docs):
     assert benchmark_overlap.benchmark_overlap(docs, items).count() == 0
 
 
+def test_each_occurrence_of_a_benchmark_item_is_judged_by_itself(spark):
+    item = "Tom has 12 apples and gives Bob 5 apples, then Tom runs 3 km with the other 14 boys of his class."
+    new = "Sue has 77 apples and gives Ann 8 apples, then Sue runs 9 km with the other 66 boys of his class."
+    other = "Kim has 31 apples and gives Lee 2 apples, then Kim runs 7 km with the other 44 boys of his class."
+    rows = [(1, f"Well. {item}"), (2, f"Well. {item} {new}"), (3, f"{new} {other}"), (4, f"{new} {GOOD * 9} {item}"),
+            (5, new.replace("then", "and then"))]
+    found = {r.doc_id: r for r in benchmark_overlap.benchmark_overlap(
+        spark.createDataFrame(rows, "doc_id long, text string"),
+        spark.createDataFrame([(1, item)], "item_id long, text string")).collect()}
+    assert {d: r.changed for d, r in found.items()} == {1: False, 2: False, 3: True, 4: False, 5: True}
+    assert found[1].n_windows == found[2].n_windows == found[4].n_windows
+
+
 def test_classifiers_learn_and_take_odd_rows(docs, labelled):
     texts, labels = labelled
     quality = quality_model.score_quality(texts, quality_model.fit_quality_model(texts, labels))
