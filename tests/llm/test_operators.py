@@ -125,6 +125,16 @@ def test_each_occurrence_of_a_benchmark_item_is_judged_by_itself(spark):
     assert found[1].n_windows == found[2].n_windows == found[4].n_windows
 
 
+def test_short_and_number_dense_benchmark_items(spark):
+    items = {1: "What is the capital of France?", 2: "What is 12 + 7 * 3 - 5 / 2 + 9 * 4 - 8 + 6?", 3: "Who wrote Hamlet?", 4: "?!"}
+    rows = [(1, f"{GOOD}{items[1]} {GOOD}"), (2, GOOD + items[2]), (3, items[2].replace("12", "13").replace("9", "1")),
+            (4, f"{items[3]} {items[1]}"), (5, "What is the weather of France?"), (6, "Who wrote"), (7, "")]
+    found = benchmark_overlap.benchmark_overlap(spark.createDataFrame(rows, "doc_id long, text string"),
+                                                spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.changed) for r in found.collect()} == \
+        {(1, 1, False), (2, 2, False), (4, 1, False), (4, 3, False)}
+
+
 def test_classifiers_learn_and_take_odd_rows(docs, labelled):
     texts, labels = labelled
     quality = quality_model.score_quality(texts, quality_model.fit_quality_model(texts, labels))
