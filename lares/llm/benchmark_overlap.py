@@ -135,7 +135,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, size: int = 8, leas
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     windows = saved(benchmark_windows(benchmark.where("item_id IS NOT NULL").select("item_id", "text"), size, least_literal),
                     "benchmark-windows")
-    hashes = saved(windows.select("hash").distinct().coalesce(1), "benchmark-hashes")
+    hashes = saved(windows.select("hash").distinct(), "benchmark-hashes")
     # One size, and one more for each length of shorter items.
     sizes = sorted(r[0] for r in windows.select(F.size("template")).distinct().collect()) or [size]
     met = document_windows(docs, sizes).join(hashes, "hash")
