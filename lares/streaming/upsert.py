@@ -3,7 +3,8 @@
 Deliveries are taken in arrival batches (``received_at`` up to each boundary).
 Each batch is written once as a delta of the table and recorded in a commit
 log with its last arrival time; a restart skips committed batches and a
-replayed batch overwrites its own delta. The current table is read by merging
+replayed batch overwrites its own delta. Deliveries that came after their batch
+was committed are told by their rows and make a further batch. The current table is read by merging
 the deltas: per household the row with the latest ``received_at`` wins (an
 older or equal arrival never replaces a newer one), then rows are validated
 as in the household loader. :meth:`HouseholdUpserts.compact` rewrites the
@@ -53,8 +54,10 @@ class HouseholdUpserts:
     def merge(self, raw: DataFrame, boundaries: Sequence[str]) -> None:
         """Merge ``raw`` deliveries in batches cut at ``boundaries`` (timestamps, ascending).
 
-        The last batch takes every row after the last boundary. Committed
-        batches are skipped, so the call can be repeated after a stop.
+        The last batch takes every row after the last boundary, the first also
+        those without a time. Committed batches are skipped, so the call can be
+        repeated after a stop. Rows that no batch holds by then, whatever their
+        arrival time, are merged as one more batch.
         """
         done = self.committed_batches()
         edges = [None, *boundaries, None]
@@ -67,7 +70,20 @@ class HouseholdUpserts:
                 cond = cond & (F.col("received_at") > F.to_timestamp(F.lit(lo)))
             if hi is not None:
                 cond = cond & (F.col("received_at") <= F.to_timestamp(F.lit(hi)))
+            if lo is None:
+                cond = cond | F.col("received_at").isNull()
             self.merge_batch(i, raw.where(cond))
+        if done:
+            self._merge_later_rows(raw)
+
+    def _merge_later_rows(self, raw: DataFrame) -> None:
+        """Merge the rows of ``raw`` that are in no committed batch."""
+        done = self.committed_batches()
+        merged = self.spark.read.parquet(f"{self.root}/deltas").where(F.col("batch").isin(*done))
+        later = raw.select(*HOUSEHOLD_COLUMNS).exceptAll(merged.select(*HOUSEHOLD_COLUMNS)).persist()
+        if later.count():
+            self.merge_batch(max(done) + 1, later)
+        later.unpersist()
 
     def _compacted_upto(self) -> int | None:
         """Highest batch folded into a base table, from the compaction log."""

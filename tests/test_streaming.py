@@ -89,6 +89,24 @@ def test_live_demand_with_persons_ahead_of_households(spark, tmp_path):
     assert same_rows(job.demand(), want)
 
 
+def test_later_deliveries_are_merged(spark, tmp_path):
+    d = data_dir("odd")
+    raw = read_table(spark, d, "households")
+    job = HouseholdUpserts(spark, str(tmp_path / "table"))
+    boundaries = ["2018-05-01 00:00:00", "2018-09-15 00:00:00"]
+    part = F.crc32(F.col("household_id").cast("string").cast("binary")) % 3
+    job.merge(raw.where(part == 0), boundaries)
+    job.merge(raw.where(part <= 1), boundaries)
+    job.compact()
+    job.merge(raw, boundaries)
+    batches = job.commits().count()
+    job.merge(raw, boundaries)
+    assert job.commits().count() == batches
+    want = SurveyAnalysis(spark, d).household_load
+    assert same_rows(job.current().households, want.households)
+    assert same_rows(job.current().rejects, want.rejects)
+
+
 @pytest.mark.parametrize("boundaries", [
     ["2018-05-01 00:00:00", "2018-09-15 00:00:00"],
     ["2018-03-10 00:00:00", "2018-06-01 00:00:00", "2018-08-01 00:00:00", "2018-12-01 00:00:00"],
