@@ -173,6 +173,12 @@ def test_a_new_region_takes_rows_only_into_itself(spark):
         assert slots == list(range(len(slots))) and 120 < len(slots) < 300
 
 
+@pytest.mark.parametrize("tag", ["<svg-icon name='a'></svg-icon>", "<template-x>", "<svg class='a>b' />", "<svg/>", "<title-bar/>"])
+def test_text_after_a_tag_like_a_skipped_one(tag):
+    page = f"<body><article><p>{GOOD}</p>{tag}<p>{GOOD * 2}</p><svg><text>no</text></svg><p>{GOOD}</p></article></body>"
+    assert html_text.main_text(page) == (GOOD * 4).strip()
+
+
 def test_main_text_of_a_page():
     page = ("<html><head><title>T</title></head><body><header>Site</header><nav><a href=/>Home</a></nav><div class='cookie-notice'>"
             "We use cookies, ok?</div><div id=main><h2>Head&amp;line</h2><p>First <b>para</b>graph, long enough to count.<p>Second one, "
