@@ -5,7 +5,8 @@ path belong together: an article's paragraphs share one, so do a sidebar's links
 the text per block and the punctuation per block are added up over the page, spread to the neighbouring
 blocks, and multiplied. Paths near the best one are content. Headings and short lines of the same article are
 kept with them: everything inside the element that holds the content blocks belongs to the text,
-except parts whose tag or class names them as something else.
+except parts whose tag or class names them as something else. Class names and forms only raise a doubt: an element
+like that stays if the leading path lies in it, as in a page that is one form.
 """
 
 from __future__ import annotations
@@ -37,8 +38,8 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
 #: Tags that never hold the main text.
-OUTSIDE = set("head nav footer aside form button select menu dialog object audio video canvas".split())
-#: Words in class names and ids of parts that aren't the main text.
+OUTSIDE = set("head nav footer aside button select menu dialog object audio video canvas".split())
+#: Words in class names and ids of parts that mostly aren't the main text.
 NOT_TEXT = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
                "cookie cookies copyright disqus footer form gdpr login menu modal nav navbar navigation newsletter notice "
                "notification overlay pagination popup promo promotion recommended related replies search share "
@@ -46,20 +47,24 @@ NOT_TEXT = set("ad ads advert adverts advertisement advertising banner breadcrum
 ARTICLE = {"article", "main"}
 #: Part of the best path's value that a content path reaches.
 LEAST_OF_BEST = 0.2
+#: What a doubt leaves of a path's value, and the characters up to which such a path's length counts, so that many comments
+#: don't outweigh a short article.
+DOUBTED, DOUBTED_LENGTH = 0.1, 2000
 
 
 class Block:
-    """A run of text in one element: the elements it lies in, outermost first, and its path."""
+    """A run of text in one element: the elements it lies in, outermost first, its path, and the doubtful elements."""
 
-    __slots__ = ("within", "path", "text", "linked")
+    __slots__ = ("within", "path", "text", "linked", "doubtful")
 
-    def __init__(self, within: tuple[int, ...], path: tuple[str, ...], text: str, linked: int):
-        self.within, self.path, self.text, self.linked = within, path, text, linked
+    def __init__(self, within: tuple[int, ...], path: tuple[str, ...], text: str, linked: int, doubtful: frozenset[int]):
+        self.within, self.path, self.text, self.linked, self.doubtful = within, path, text, linked, doubtful
 
 
 def read_blocks(page: str) -> list[Block]:
-    """The page's visible blocks of text outside menus, forms, adverts and the like, in order."""
-    stack: list[tuple[str, int, str, bool]] = [("", 0, "", False)]  # tag, number, step of the path, left out
+    """The page's visible blocks of text outside menus and the like, in order."""
+    # Tag, number, step of the path, left out, doubtful elements.
+    stack: list[tuple[str, int, str, bool, frozenset[int]]] = [("", 0, "", False, frozenset())]
     blocks, parts, linked, number = [], [], 0, 0
 
     def close_block() -> None:
@@ -67,11 +72,11 @@ def read_blocks(page: str) -> list[Block]:
         if parts:
             if text := " ".join("".join(parts).split()):
                 outer = [x for x in stack if x[0] not in INLINE]
-                blocks.append(Block(tuple(x[1] for x in outer), tuple(x[2] for x in outer), text, linked))
+                blocks.append(Block(tuple(x[1] for x in outer), tuple(x[2] for x in outer), text, linked, stack[-1][4]))
             parts, linked = [], 0
 
     def close_to(depth: int) -> None:
-        if any(x[0] not in INLINE for x in stack[depth:]):
+        if any(x[0] not in INLINE for x in stack[depth:]) or stack[-1][4] != stack[depth - 1][4]:
             close_block()
         del stack[depth:]
 
@@ -107,15 +112,18 @@ def read_blocks(page: str) -> list[Block]:
                     break
         names = " ".join("".join(x) for x in NAMES.findall(attributes)) if "=" in attributes else ""
         left_out = stack[-1][3] or tag in OUTSIDE or bool(attributes and HIDDEN.search(attributes))
-        if not left_out and (names or tag == "header"):
+        left_out = left_out or tag == "header" and not any(x[0] in ARTICLE for x in stack)
+        doubt = tag == "form"
+        if not left_out and names:
             known = {x.lower() for x in NAME.findall(names)}
             inside = any(x[0] in ARTICLE for x in stack)
-            left_out = bool(known & NOT_TEXT) and tag not in ("html", "body", *ARTICLE) \
-                or not inside and (tag == "header" or "header" in known)
-        if left_out and not stack[-1][3]:
+            doubt = doubt or bool(known & NOT_TEXT) and tag not in ("html", "body", *ARTICLE) \
+                or not inside and "header" in known
+        if (left_out or doubt) and not stack[-1][3]:
             close_block()
         number += 1
-        stack.append((tag, number, f"{tag}.{names}" if names else tag, left_out))
+        stack.append((tag, number, f"{tag}.{names}" if names else tag, left_out,
+                      stack[-1][4] | {number} if doubt else stack[-1][4]))
         if attributes.endswith("/") and tag not in INLINE and tag not in ("p", "div"):
             close_to(len(stack) - 1)
     close_block()
@@ -139,9 +147,23 @@ def path_values(blocks: list[Block]) -> dict[tuple[str, ...], float]:
     return mean
 
 
+def without_doubtful(blocks: list[Block]) -> list[Block]:
+    """The blocks outside doubtful elements, but for those elements that hold the leading path."""
+    if not any(b.doubtful for b in blocks):
+        return blocks
+    values, clear, doubted = path_values(blocks), defaultdict(int), defaultdict(int)
+    for block in blocks:
+        (doubted if block.doubtful else clear)[block.path] += len(block.text)
+    weights = {(p, False): values[p] * n for p, n in clear.items()} \
+        | {(p, True): DOUBTED * values[p] * min(n, DOUBTED_LENGTH) for p, n in doubted.items()}
+    path, doubt = max(weights, key=lambda x: (weights[x], x))
+    holders = frozenset().union(*(b.doubtful for b in blocks if b.path == path)) if doubt else frozenset()
+    return [b for b in blocks if b.doubtful <= holders]
+
+
 def main_text(page: str) -> str:
     """The main text of a page: its blocks in order, white space in and between them as one space."""
-    blocks = read_blocks(page)
+    blocks = without_doubtful(read_blocks(page))
     if not blocks:
         return ""
     values = path_values(blocks)

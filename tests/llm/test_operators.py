@@ -179,6 +179,21 @@ def test_text_after_a_tag_like_a_skipped_one(tag):
     assert html_text.main_text(page) == (GOOD * 4).strip()
 
 
+@pytest.mark.parametrize("start, end", [
+    ("<div class='content has-sidebar'>", "</div>"), ("<div id=main class=no-comments><article>", "</article></div>"),
+    ("<form action=/ method=post><div>", "</div></form>"), ("<div class='page with-header'><form><div>", "</div></form></div>")])
+def test_an_article_in_an_element_named_like_something_else(start, end):
+    article = f"<p>{GOOD * 2}</p><p>{GOOD * 3}</p>"
+    page = f"<body><p>Our site</p>{start}{article}<div class=sidebar><p>Most read, today.</p></div>{end}</body>"
+    text = html_text.main_text(page)
+    assert (GOOD * 5).strip() in text and "Most read" not in text
+
+
+def test_many_comments_do_not_outweigh_the_article():
+    comments = f"<div class=comments>{f'<p>{GOOD}</p>' * 300}</div>"
+    assert html_text.main_text(f"<body><div><p>{GOOD * 3}</p><p>{GOOD * 2}</p></div>{comments}</body>") == (GOOD * 5).strip()
+
+
 def test_main_text_of_a_page():
     page = ("<html><head><title>T</title></head><body><header>Site</header><nav><a href=/>Home</a></nav><div class='cookie-notice'>"
             "We use cookies, ok?</div><div id=main><h2>Head&amp;line</h2><p>First <b>para</b>graph, long enough to count.<p>Second one, "
