@@ -1,6 +1,6 @@
 """Language identification with Bloom filters that hold a bit for each language.
 
-All languages share one table of bit masks. An n-gram's hashes pick some of its masks, and the
+All languages share one table of bit masks, with one more row of masks for every 64 languages. An n-gram's hashes pick some of its masks, and the
 bits that are set in all of them name the languages whose n-grams include it: one
 lookup answers for every language. A text gets, for each language, the share of its n-grams that are
 found, less what false positives alone would give; the highest share wins.
@@ -27,6 +27,10 @@ BLANK = 32
 #: Letters as they are counted: lower case, all else a blank.
 FOLD = np.where(IN_LETTERS, LOWER, BLANK).astype(np.uint8)
 UNKNOWN = "und"
+#: Languages in a row of masks.
+ROW = 64
+#: Documents that a language is learned from at least, if it has so many.
+LEAST_TEXTS = 100
 
 
 class LanguageFilter(NamedTuple):
@@ -63,14 +67,33 @@ def places(value: np.ndarray, hashes: int, size: int) -> Iterator[np.ndarray]:
         yield ((h + U64(k) * step) & U64(size - 1)).astype(np.int64)
 
 
+def texts_by_language(docs: DataFrame, usable: Column | None, sample: int) -> DataFrame:
+    """(doc_id, text, lang) of about ``sample`` documents, with an equal number for each language that has so many.
+
+    A rare language gives all its documents. With very many languages the sample grows to ``LEAST_TEXTS`` for each.
+    """
+    rows = docs.where("lang IS NOT NULL AND doc_id IS NOT NULL AND text IS NOT NULL")
+    if usable is not None:
+        rows = rows.where(usable)
+    rows = rows.select("doc_id", "text", "lang")
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("n")).collect()  # one row for each language
+    if not sizes:
+        return rows
+    each = max(LEAST_TEXTS, sample // len(sizes))
+    chances = docs.sparkSession.createDataFrame([(r["lang"], each / max(r["n"], 1)) for r in sizes],
+                                                f"lang {docs.schema['lang'].dataType.simpleString()}, chance double")
+    place = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    return labelled_texts(rows.join(F.broadcast(chances), "lang"), "lang", 2 * each * len(sizes), place <= F.col("chance"))
+
+
 def fit_language_filter(docs: DataFrame, usable: Column | None = None, sample: int = 20_000,
                         per_language: int = 50_000, bits: int = 20, hashes: int = 3) -> LanguageFilter:
-    """Learn from the texts and ``lang`` values of at most ``sample`` documents.
+    """Learn every language from the texts and ``lang`` values of about ``sample`` documents.
 
     Spark counts the n-grams. The ``per_language`` most frequent of each language are kept, unless
-    another language uses them over four times as often. At most 64 languages (the most frequent) fit.
+    another language uses them over four times as often.
     """
-    texts = labelled_texts(docs, "lang", sample, usable)
+    texts = texts_by_language(docs, usable, sample)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,22 +109,22 @@ def fit_language_filter(docs: DataFrame, usable: Column | None = None, sample: i
     counted = texts.select("text", F.col("lang").cast("string")).mapInArrow(count, "lang string, gram long, n long") \
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     counted = counted.persist()
-    totals = {r["lang"]: r["n"] for r in counted.groupBy("lang").agg(F.sum("n").alias("n"))
-              .orderBy(F.desc("n"), "lang").limit(64).collect()}
-    top = [counted.where(F.col("lang") == lang).orderBy(F.desc("n"), "gram").limit(per_language).toPandas()
-           for lang in totals]
+    totals = {r["lang"]: r["n"] for r in counted.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    languages = sorted(totals)
+    top = [counted.where(F.col("lang") == lang).orderBy(F.desc("n"), "gram").limit(per_language).select("gram", "n")
+           .toPandas().assign(lang=np.int32(k)) for k, lang in enumerate(languages)]
     counted.unpersist()
-    languages, masks = sorted(totals), np.zeros(1 << bits, U64)
+    masks = np.zeros((max(1, -(-len(languages) // ROW)), 1 << bits), U64)
     if top:
         found = pd.concat(top, ignore_index=True)
-        found["rate"] = found["n"] / found["lang"].map(totals)
+        found["rate"] = found["n"] / np.array([totals[lang] for lang in languages])[found["lang"]]
         found = found[found["rate"] * 4 >= found.groupby("gram")["rate"].transform("max")]
-        for k, lang in enumerate(languages):
-            gram = found.loc[found["lang"] == lang, "gram"].to_numpy().astype(U64)
-            for at in places(gram, hashes, len(masks)):
-                masks[at] |= U64(1 << k)
-    filled = np.array([np.mean(masks >> U64(k) & U64(1)) for k in range(len(languages))])
-    kind = next(t for t in (np.uint8, np.uint16, np.uint32, U64) if len(languages) <= 8 * t().itemsize)
+        for k in range(len(languages)):
+            gram = found.loc[found["lang"] == k, "gram"].to_numpy().astype(U64)
+            for at in places(gram, hashes, masks.shape[1]):
+                masks[k // ROW, at] |= U64(1 << k % ROW)
+    filled = np.array([np.mean(masks[k // ROW] >> U64(k % ROW) & U64(1)) for k in range(len(languages))])
+    kind = next((t for t in (np.uint8, np.uint16, np.uint32) if len(languages) <= 8 * t().itemsize), U64)
     return LanguageFilter(languages, masks.astype(kind), hashes, filled**hashes)
 
 
@@ -111,7 +134,7 @@ def identify_language(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     ``lang_pred`` is a learned language, or ``und`` if the text is null or has no letter. ``score``
     is the winner's part of all languages' corrected shares; it is 0 for ``und``, and for a text
     of which nothing is known, which gets the first language. The model is broadcast: its size
-    is fixed by its number of bits. Repeated rows each give a row; other columns are ignored.
+    is fixed by its number of bits and of languages. Repeated rows each give a row; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -123,12 +146,14 @@ def identify_language(docs: DataFrame, model: LanguageFilter) -> DataFrame:
                 value, counts = grams(chunk)
                 value = value[counts]
                 mask = None
-                for at in places(value, hashes, len(masks)):
-                    mask = masks[at] if mask is None else mask & masks[at]
+                for at in places(value, hashes, masks.shape[1]):
+                    own = masks[:, at]
+                    mask = own if mask is None else mask & own
                 ends = np.concatenate([[0], np.cumsum(counts)])[np.minimum(chunk.bounds, len(counts))]
                 total = np.maximum(np.diff(ends), 1)
                 for k in range(len(languages)):
-                    seen = np.concatenate([[0], np.cumsum(mask >> mask.dtype.type(k) & mask.dtype.type(1), dtype=np.int64)])
+                    seen = np.concatenate([[0], np.cumsum(
+                        mask[k // ROW] >> mask.dtype.type(k % ROW) & mask.dtype.type(1), dtype=np.int64)])
                     found = np.diff(seen[ends]) / total
                     shares[chunk.first:chunk.first + len(found), k] = \
                         np.maximum(0, found - by_chance[k]) / (1 - by_chance[k])

@@ -163,6 +163,16 @@ def test_languages(spark):
     assert found == {i: lang if i < 90 else "und" for i, _, lang in rows}
 
 
+def test_more_languages_than_a_mask_has_bits(spark):
+    # Made-up languages, each with words of its own; the last one is rare.
+    letters = "abcdefghij"
+    words = {k: " ".join(letters[k // 10] + letters[k % 10] + x * 3 for x in "klmnopqrst") for k in range(70)}
+    rows = [(100 * k + i, f"{words[k]} " * 3, f"l{k:02}") for k in range(70) for i in range(1 if k == 69 else 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(2)
+    found = language.identify_language(docs, language.fit_language_filter(docs, sample=70)).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {r[0]: r[2] for r in rows}
+
+
 def test_a_new_region_takes_rows_only_into_itself(spark):
     tree = sharding.even_tree()
     rows = spark.range(5000).select("id", "id").toDF("doc_id", "n").selectExpr("doc_id", "cast(n as string) text")
