@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lares.llm import (benchmark_overlap, html_text, jaccard_join, language, line_labels,
-                       packing, quality_model, sharding, token_counts, toxicity)
+                       packing, quality_model, sharding, source_divergence, token_counts, toxicity)
 from lares.sources.tables import read_table
 
 
@@ -82,3 +82,8 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document that contains a benchmark item, with the item."""
     return benchmark_overlap.benchmark_overlap(read_table(spark, data_dir, "documents"),
                                                read_table(spark, data_dir, "benchmark"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's word use is from each other source's of its language, and its most typical words."""
+    return source_divergence.source_divergence(read_table(spark, data_dir, "documents"))
