@@ -6,12 +6,13 @@ Jaccard distance is a metric, and the join works by pivots:
 2. Two linked sets share one of their first shingles in any fixed order of all shingles. Documents
    that share one make up a region around a pivot, the one that shares most with others. The order puts
    shingles that many documents have last, so unrelated documents seldom meet.
-3. Each document is compared with its pivots. Two documents of a region can only be linked if their
+3. In a large region, each document is compared with the pivot. Two documents can only be linked if their
    distances to the pivot differ by the radius at most, so the region is cut into shells of that width,
    and each document is also copied to the next shell.
-4. A large region is joined recursively, on what sets its documents apart from the pivot. Two documents
+4. A shell is joined recursively, on what sets its documents apart from the pivot. Two documents
    that aren't both linked to the pivot share one of these differences, again among the first few.
-5. What is left lies together in small groups, which are compared in full.
+5. What is left lies together in small groups. Short sketches first rule out documents that can't be linked with any other
+   of their group: they bound the distance of two sets from below. The others are compared in full.
 
 No step drops a pair that could be linked, and none makes all pairs of a region's documents.
 """
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lares.llm.components import connected_components
@@ -35,6 +36,10 @@ TOGETHER = 1000
 MOST_COMMON = 200_000
 #: Percent of a document's shingles that are looked at beyond those of which linked documents share one.
 MORE = 4
+#: Members of a large region that are compared with the pivot in one task.
+DEALT = 200
+#: Bits of a set's sketch; each tells whether an odd number of items fell to it.
+SKETCH = 2048
 
 
 def shingles(chunk: Chunk, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -128,12 +133,11 @@ def near_in_size(shared: DataFrame, percent: int) -> DataFrame:
     step = F.floor(F.log(F.col("n_shingles").cast("double")) / F.lit(-np.log(percent / 100) + 1e-9))
     sized = shared.withColumn("step", F.explode(F.array(step, step + 1))).select(
         "id", "step", "place", "n_shingles", F.xxhash64("item", "step").alias("item"))
-    for _ in range(2):
-        groups = sized.groupBy("item").agg(F.count("*").alias("n"))
-        sized = sized.join(groups.where("n > 1").select("item"), "item")
-        enough = sized.groupBy("id", "step").agg(F.count("*").alias("n"), F.max("n_shingles").alias("size")) \
-            .where(f"n >= 1 + floor(floor(size * {percent} / 100) * {MORE} / 100)").select("id", "step")
-        sized = saved(sized.join(enough, ["id", "step"]), "sharing")
+    groups = sized.groupBy("item").agg(F.count("*").alias("n"))
+    sized = sized.join(groups.where("n > 1").select("item"), "item")
+    enough = sized.groupBy("id", "step").agg(F.count("*").alias("n"), F.max("n_shingles").alias("size")) \
+        .where(f"n >= 1 + floor(floor(size * {percent} / 100) * {MORE} / 100)").select("id", "step")
+    sized = saved(sized.join(enough, ["id", "step"]), "sharing")
     groups = sized.groupBy("item").agg(F.count("*").alias("n"), F.sum("place").alias("before"), F.sum("n_shingles").alias("size"))
     meet = groups.where(f"n > 2 OR n = 2 AND before * {100 + percent} <= size * {100 - percent}").select("item")
     return sized.join(meet, "item").select("id", "item")
@@ -142,23 +146,29 @@ def near_in_size(shared: DataFrame, percent: int) -> DataFrame:
 def jaccard_links(sets: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all documents that similarity connects.
 
-    ``sets`` has (id, items): different documents with their items in the common order. ``shared`` has
+    ``sets`` has (id, n_items, sketch, items): different documents with their items in the common order. ``shared`` has
     (id, item): the first items that are shared.
     """
     radius = 1 - percent / 100
     # The same few documents should be the pivots of a group of near copies, and lie in its middle: those that share most.
     middle = shared.groupBy("id").agg((-F.count("*")).alias("rank"))
     pivots = shared.join(middle, "id").groupBy("item").agg(F.min(F.struct("rank", "id")).getField("id").alias("pivot"))
-    regions = shared.join(pivots, "item").where("id != pivot").select("pivot", "id").distinct()
-    sizes = regions.groupBy("pivot").agg(F.count("*").alias("members"))
-    rows = (regions.join(sets, "id").withColumnRenamed("items", "own")
-            .join(sets.withColumnsRenamed({"id": "pivot", "items": "pivot_items"}).join(sizes, "pivot"), "pivot")
-            .select("pivot", "id", "members", "own", "pivot_items"))
+    regions = saved(shared.join(pivots, "item").select("pivot", "id").distinct(), "regions")
+    sizes = regions.groupBy("pivot").agg(F.count("*").alias("members")).where("members > 1")
+    small = regions.join(sizes.where(f"members <= {TOGETHER}"), "pivot").select(
+        F.col("pivot").alias("part"), "id", F.lit(1).alias("blocks"))
+    # The members of a large region are dealt over several tasks, each with the pivot's set.
+    large = saved(sizes.where(f"members > {TOGETHER}").withColumn("deals", F.ceil(F.col("members") / DEALT).cast("int")), "large-regions")
+    dealt = regions.where("id != pivot").join(large, "pivot").withColumn("deal", F.pmod(F.xxhash64("id"), "deals").cast("int"))
+    pivot_sets = sets.select(F.col("id").alias("pivot"), F.col("items").alias("pivot_items")).join(large, "pivot") \
+        .select("pivot", "pivot_items", F.explode(F.sequence(F.lit(0), F.col("deals") - 1)).alias("deal"))
+    rows = dealt.join(sets.select("id", F.col("items").alias("own")), "id").join(pivot_sets, ["pivot", "deal"]) \
+        .select("pivot", "id", "own", "pivot_items")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(k, 500) for b in batches for k in range(0, b.num_rows, 500)):
             linked, shells, apart = [], [], []
-            for members, own, pivot in zip(batch.column(2).to_pylist(), batch.column(3), batch.column(4)):
+            for own, pivot in zip(batch.column(2), batch.column(3)):
                 own, pivot = own.values.to_numpy(), pivot.values.to_numpy()
                 both = len(np.intersect1d(own, pivot, assume_unique=True))
                 linked.append(bool(similar(both, len(own), len(pivot), percent)))
@@ -166,30 +176,46 @@ def jaccard_links(sets: DataFrame, shared: DataFrame, percent: int) -> DataFrame
                 shells.append(int(distance / (radius + 1e-9)))
                 # Linked sets differ in so many items at most.
                 most = int(len(own) * (100 - percent) / percent + 1e-9)
-                apart.append(np.setxor1d(own, pivot, assume_unique=True)[:most + 1].tolist() if members > TOGETHER else [0])
+                apart.append(np.setxor1d(own, pivot, assume_unique=True)[:most + 1].tolist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(linked), pa.array(shells, pa.int32()),
                  pa.array(apart, pa.list_(pa.int64()))], ["pivot", "id", "linked", "shell", "apart"])
 
     compared = saved(rows.mapInArrow(
         compare, "pivot long, id long, linked boolean, shell int, apart array<long>"), "compared")
-    parts = (compared.join(sizes.where("members > 1"), "pivot")
-             .select("pivot", "id", "linked", "apart", F.explode(F.array("shell", F.col("shell") + 1)).alias("shell"))
+    parts = (compared.select("pivot", "id", "linked", "apart", F.explode(F.array("shell", F.col("shell") + 1)).alias("shell"))
              .select("pivot", "id", "linked", "shell", F.explode("apart").alias("item"))
              .select(F.xxhash64("pivot", "shell", "item").alias("part"), "id", "linked"))
     # Documents that are all linked to the pivot are connected already.
     open_parts = parts.groupBy("part").agg(F.count("*").alias("n"), F.min("linked").alias("done")) \
         .where("n > 1 AND NOT done").select("part", F.ceil(F.col("n") / TOGETHER).cast("int").alias("blocks"))
     return compared.where("linked").select(F.col("pivot").alias("a"), F.col("id").alias("b")).unionByName(
-        compare_parts(parts.join(open_parts, "part"), sets, percent))
+        compare_parts(small.unionByName(parts.join(open_parts, "part").select("part", "id", "blocks")), sets, percent))
 
 
 def compare_parts(parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) in each part (part, id, blocks); a large part is compared block by block."""
+    """Links (a, b) in each part (part, id, blocks); a large part is compared block by block.
+
+    Two sets differ in at least as many items as their sketches differ in bits. Only documents that this allows a link
+    with another of their group have their sets sent there.
+    """
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     tasks = (parts.select("part", "id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-             .select("part", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id")
-             .join(sets, "id"))
+             .select("part", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id").distinct())
+
+    def partners(group: pa.Table) -> pa.Table:
+        size = group.column("n_items").to_numpy()
+        sketch = np.frombuffer(b"".join(group.column("sketch").to_pylist()), U64).reshape(len(size), -1)
+        near = np.zeros(len(size), bool)
+        for k in range(len(size) - 1):
+            apart = np.bitwise_count(sketch[k + 1:] ^ sketch[k]).sum(1, dtype=np.int64)
+            close = (100 + percent) * apart <= (100 - percent) * (size[k + 1:] + size[k])
+            near[k + 1:] |= close
+            near[k] |= close.any()
+        return group.select(["part", "low", "high", "id"]).filter(pa.array(near))
+
+    tasks = saved(tasks.join(sets.select("id", "n_items", "sketch"), "id").groupBy("part", "low", "high").applyInArrow(
+        partners, "part long, low int, high int, id long"), "possible-links").join(sets.select("id", "items"), "id")
 
     def compare(group: pa.Table) -> pa.Table:
         ids = group.column("id").to_numpy()
@@ -244,8 +270,12 @@ def link_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
         for batch in batches:
             for chunk, row, item in sets_of(batch.column(1)):
                 n = len(chunk.bounds) - 1
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(chunk.first, n), lists(item, row, n)],
-                                                 ["id", "items"])
+                odd = np.zeros((n, SKETCH), np.uint8)
+                np.add.at(odd, (row, item % SKETCH), 1)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(chunk.first, n), pa.array(np.bincount(row, minlength=n).astype(np.int64)),
+                     pa.array(list(map(bytes, np.packbits(odd & 1, axis=1))), pa.binary()), lists(item, row, n)],
+                    ["id", "n_items", "sketch", "items"])
 
     described = saved(docs.mapInArrow(
         describe, "doc_id long, n_shingles long, mark long, first_items array<long>"), "shingles")
@@ -254,14 +284,16 @@ def link_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
     copies = saved(classes.where("n_copies > 1"), "copies")
     # Of each class the smallest id goes on; classes of one need no look-up.
     later = one.join(copies, ["mark", "n_shingles"], "left").where("id IS NULL OR id = doc_id")
-    # One exchange by item serves the count and the join.
-    firsts = later.select(F.col("doc_id").alias("id"), "n_shingles", F.posexplode("first_items").alias("place", "item")) \
-        .repartition("item")
-    often = firsts.groupBy("item").agg(F.count("*").alias("n")).where("n > 1").select("item")
-    meeting = saved(near_in_size(saved(firsts.join(often, "item").distinct(), "meeting"), percent), "meeting-sizes")
-    candidates = meeting.select(F.col("id").alias("doc_id")).distinct()
-    sets = saved(docs.join(candidates, "doc_id", "left_semi").select("doc_id", "text")
-                 .mapInArrow(items, "id long, items array<long>").dropDuplicates(["id"]), "sets")
+    firsts = later.select(F.col("doc_id").alias("id"), "n_shingles", F.posexplode("first_items").alias("place", "item"))
+    # A window counts and keeps the rows in one exchange, where a grouping and a join would need two.
+    often = firsts.withColumn("n", F.count("*").over(Window.partitionBy("item"))).where("n > 1").drop("n")
+    meeting = saved(near_in_size(saved(often.distinct(), "meeting"), percent), "meeting-sizes")
+    # Written first, so that Spark knows their size and need not shuffle the texts if they are few.
+    candidates = saved(meeting.select(F.col("id").alias("doc_id")).distinct(), "candidates")
+    sets = docs.join(candidates, "doc_id", "left_semi").select("doc_id", "text")
+    twice = saved(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    sets = saved(sets.join(twice, "doc_id", "left_anti").unionByName(sets.join(twice, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+                 .mapInArrow(items, "id long, n_items long, sketch binary, items array<long>"), "sets")
     found = saved(connected_components(jaccard_links(sets, meeting, percent)), "components")
     of_copies = copies.join(found, "id", "left").select(
         "mark", "n_shingles", "n_copies", F.coalesce("component", "id").alias("of_copies"))
