@@ -1,10 +1,11 @@
 """Toxicity by the nearest labelled examples under TF-IDF cosine similarity.
 
-Terms are the words that toxic examples use clearly more often than others, so a vector holds what
-may make a text toxic and not its topic. The examples' vectors lie in an inverted index whose postings are
-cut into blocks of examples, with the largest weight of each term in each block. A search adds
+All words of all examples are indexed. A word also weighs by its evidence: how surprising its share of toxic examples
+would be if it had nothing to do with the label. So the examples near a text are those that are alike in what may
+make it toxic, and not in topic. The examples' vectors lie in an inverted index whose postings are
+cut into blocks of examples, with the largest weight of each word in each block. A search adds
 these up to bounds, visits the blocks from the highest bound down, and stops when no block left can hold
-a nearer example: its result is exact. Neighbours vote by similarity, the votes are turned
+a nearer example: its result is exact. Neighbours vote by similarity, the vote alone is turned
 into a probability, and the neighbours are returned as evidence.
 """
 
@@ -16,6 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lares.llm.calibration import fit_logistic, logistic
 from lares.llm.tables import labelled_texts
@@ -23,9 +25,8 @@ from lares.llm.words import IN_LETTERS, LOWER, U64, Chunk, find_words, span_hash
 
 BLOCK = 64
 NEIGHBOURS = 15
-LEAST_TEXTS = 3
-#: Terms expected to pass by chance alone, of all that are tried.
-BY_CHANCE = 0.1
+#: Blocks that a search looks at before it rules out others.
+FIRST = 8
 
 
 class Examples(NamedTuple):
@@ -65,24 +66,23 @@ def unit_vectors(row: np.ndarray, term: np.ndarray, times: np.ndarray, idf: np.n
     return weight / np.sqrt(np.bincount(row, weights=weight**2, minlength=n))[row]
 
 
+def evidence(toxic: np.ndarray, texts: np.ndarray, rate: float) -> np.ndarray:
+    """For words in ``texts`` examples, ``toxic`` of them toxic: minus the log of a bound (Chernoff's) on the chance of that."""
+    own = toxic / texts
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return texts * (np.where(own > 0, own * np.log(own / rate), 0)
+                        + np.where(own < 1, (1 - own) * np.log((1 - own) / (1 - rate)), 0))
+
+
 def build_examples(ids: np.ndarray, toxic: np.ndarray, row: np.ndarray, word: np.ndarray,
                    times: np.ndarray) -> Examples:
-    """Choose terms and index the examples that have any."""
-    n, n_toxic = len(ids), int(toxic.sum())
-    seen, term = np.unique(word, return_inverse=True)
-    df = np.bincount(term, minlength=len(seen)).astype(float)
-    a = np.bincount(term, weights=toxic[row], minlength=len(seen))
-    # Bound on the chance that a term unrelated to the label has so many toxic texts (Chernoff).
-    rate, own = np.clip(n_toxic / max(n, 1), 1e-9, 1 - 1e-9), a / np.maximum(df, 1)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        surprise = df * (np.where(own > 0, own * np.log(own / rate), 0)
-                         + np.where(own < 1, (1 - own) * np.log((1 - own) / (1 - rate)), 0))
-    tried = df >= LEAST_TEXTS
-    chosen = tried & (own > rate) & (surprise >= np.log(max(1, tried.sum()) / BY_CHANCE))
-    terms, idf = seen[chosen], np.log((n + 1) / df[chosen])
-    used = chosen[term]
-    place = np.cumsum(chosen) - 1
-    row, term, times = row[used], place[term[used]], times[used]
+    """Weigh the words and index the examples that have any."""
+    n = len(ids)
+    terms, term = np.unique(word, return_inverse=True)
+    df = np.bincount(term, minlength=len(terms)).astype(float)
+    rate = np.clip(toxic.sum() / max(n, 1), 1e-9, 1 - 1e-9)
+    shown = evidence(np.bincount(term, weights=toxic[row], minlength=len(terms)), df, rate)
+    idf = np.log((n + 1) / df) * (shown + 1e-6)
     weight = unit_vectors(row, term, times, idf, n)
     # Examples with the same leading term lie in the same blocks, which keeps the bounds tight.
     lead = np.full(n, len(terms))
@@ -98,10 +98,10 @@ def build_examples(ids: np.ndarray, toxic: np.ndarray, row: np.ndarray, word: np
     cell = term * blocks + number // BLOCK
     starts = np.searchsorted(cell, np.arange(len(terms) * blocks + 1)).astype(np.int32)
     highest = np.zeros(len(terms) * blocks, np.float32)
-    np.maximum.at(highest, cell, weight)
+    np.maximum.at(highest, cell, np.nextafter(weight.astype(np.float32), np.float32(2)))
     places = np.arange(len(terms))[:, None] * blocks + np.arange(blocks + 1)
-    return Examples(terms, idf, starts[places], highest.reshape(len(terms), blocks), number.astype(np.int32), weight,
-                    toxic[kept], ids[kept], np.zeros(3))
+    return Examples(terms, idf, starts[places], highest.reshape(len(terms), blocks), number, weight,
+                    toxic[kept], ids[kept], np.zeros(2))
 
 
 def nearest(index: Examples, term: np.ndarray, weight: np.ndarray, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
@@ -110,42 +110,48 @@ def nearest(index: Examples, term: np.ndarray, weight: np.ndarray, but: int = -1
     Examples that share no term are no neighbours. Of equally near ones the first in the index win.
     """
     bounds = weight @ index.highest[term]
+    starts = index.starts[term]
     found, near = np.zeros(0, np.int64), np.zeros(0)
     order = np.argsort(-bounds, kind="stable")
     order = order[bounds[order] > 0]
-    at, step = 0, 4
-    while at < len(order):
-        if len(near) == NEIGHBOURS and bounds[order[at]] + 1e-5 < near[-1]:
-            break
-        blocks = order[at:at + step]
-        low, high = index.starts[term][:, blocks], index.starts[term][:, blocks + 1]
-        size = (high - low).ravel()
-        place = np.repeat(low.ravel() - np.cumsum(size) + size, size) + np.arange(size.sum())
-        similar = np.repeat(np.repeat(weight, len(blocks)), size) * index.weights[place]
-        number, which = np.unique(index.numbers[place], return_inverse=True)
-        similar = np.round(np.bincount(which, weights=similar), 9)
-        other = number != but
-        found, near = np.concatenate([found, number[other]]), np.concatenate([near, similar[other]])
+    # The most promising blocks first; they settle which of the others can hold a nearer example.
+    for blocks in (order[:FIRST], order[FIRST:]):
+        if len(near) == NEIGHBOURS:
+            blocks = blocks[bounds[blocks] + 1e-5 >= near[-1]]
+        low = starts[:, blocks]
+        size = starts[:, blocks + 1] - low
+        owner = np.repeat(weight, size.sum(1))
+        low, size = low.ravel(), size.ravel()
+        place = np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
+        sums = np.bincount(index.numbers[place], weights=owner * index.weights[place], minlength=len(index.ids))
+        number = np.flatnonzero(sums)
+        number = number[number != but]
+        found, near = np.concatenate([found, number]), np.concatenate([near, np.round(sums[number], 9)])
+        if len(near) > NEIGHBOURS:
+            last = np.partition(near, -NEIGHBOURS)[-NEIGHBOURS]
+            found, near = found[near >= last], near[near >= last]
         best = np.lexsort((found, -near))[:NEIGHBOURS]
         found, near = found[best], near[best]
-        at, step = at + step, step * 2
     return found, near
 
 
-def votes(index: Examples, found: np.ndarray, near: np.ndarray, n_terms: int) -> tuple[float, float]:
-    """The toxic part of the neighbours' votes, weighted by similarity, and how many terms the text has."""
+def vote(index: Examples, found: np.ndarray, near: np.ndarray) -> float:
+    """The toxic part of the neighbours' votes, weighted by similarity."""
     total = near.sum()
-    return (float(near @ index.toxic[found] / total) if total else 0.0), float(np.log1p(n_terms))
+    return float(near @ index.toxic[found] / total) if total else 0.0
 
 
 def fit_examples(docs: DataFrame, labels: DataFrame, usable: Column | None = None,
-                 sample: int = 20_000) -> Examples:
-    """Index at most ``sample`` labelled documents (``labels.toxic``, 1 is toxic).
+                 sample: int = 4000) -> Examples:
+    """Index at most ``sample`` labelled documents (``labels.toxic``, 1 is toxic), half of them toxic if there are so many.
 
     The bounded sample is indexed in one task, which also lets every example be judged by the
-    others to turn votes into probabilities.
+    others to turn votes into probabilities. These are set to the share of toxic ones among all labels.
     """
-    texts = labelled_texts(docs, "toxic", sample, usable, labels)
+    usable = F.lit(True) if usable is None else usable
+    texts = labelled_texts(docs, "toxic", sample // 2, usable & F.col("toxic").eqNullSafe(1), labels).unionByName(
+        labelled_texts(docs, "toxic", sample - sample // 2, usable & F.col("toxic").eqNullSafe(0), labels))
+    n_labels, n_toxic = labels.where(usable & F.col("toxic").isNotNull()).agg(F.count("*"), F.sum("toxic")).first()
     fields = ("terms", "idf", "starts", "highest", "numbers", "weights", "toxic", "ids", "scale")
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,12 +175,14 @@ def fit_examples(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
         raw = []
         for k in range(len(index.ids)):
             own = order[ends[k]:ends[k + 1]]
-            raw.append(votes(index, *nearest(index, term[own], index.weights[own], k), len(own)))
+            raw.append(vote(index, *nearest(index, term[own], index.weights[own], k)))
         rest = len(ids) - len(index.ids)
-        x = np.array(raw + [(0.0, 0.0)] * rest).reshape(-1, 2)
+        x = np.array(raw + [0.0] * rest)
         y = np.concatenate([index.toxic, np.zeros(rest)])
         y[len(index.ids):][:int(toxic.sum() - index.toxic.sum())] = 1
-        index = index._replace(scale=fit_logistic(x, y))
+        slope, constant = fit_logistic(x, y)
+        odds = [(part + 0.5) / (whole - part + 0.5) for part, whole in ((n_toxic, n_labels), (toxic.sum(), len(toxic)))]
+        index = index._replace(scale=np.array([slope, constant + np.log(odds[0] / odds[1])]))
         yield pa.RecordBatch.from_arrays(
             [pa.array(fields), pa.array([str(v.dtype) for v in index]), pa.array([v.shape for v in index], pa.list_(pa.int64())),
              pa.array([np.ascontiguousarray(v).tobytes() for v in index])], ["field", "kind", "shape", "data"])
@@ -184,7 +192,7 @@ def fit_examples(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
     if not rows:
         none = np.zeros(0)
         return Examples(none.astype(U64), none, np.zeros((0, 1), int), np.zeros((0, 0)), none.astype(int), none, none,
-                        none.astype(int), np.array([0.0, 0.0, 0.0]))
+                        none.astype(int), np.zeros(2))
     return Examples(**{r["field"]: np.frombuffer(r["data"], r["kind"]).reshape(r["shape"]) for r in rows})
 
 
@@ -192,8 +200,8 @@ def score_toxicity(docs: DataFrame, index: Examples, threshold: float = 0.5) ->
     """(doc_id, score, predicted, neighbours, similarities) of every document, over its whole text.
 
     ``score`` is the probability that the text is toxic, ``predicted`` is 1 from ``threshold`` on;
-    ``neighbours`` are the ids of the nearest examples. A text without any of the index's terms, a null or
-    an empty one has no neighbours and gets the rate among such examples. The index is broadcast; the
+    ``neighbours`` are the ids of the nearest examples. A text without any of the index's words, a null or
+    an empty one has no neighbours, so no vote for toxic. The index is broadcast; the
     size of the sample bounds it. Repeated rows each give a row; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
@@ -201,7 +209,7 @@ def score_toxicity(docs: DataFrame, index: Examples, threshold: float = 0.5) ->
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
         for batch in batches:
-            raw = np.zeros((batch.num_rows, 2))
+            raw = np.zeros(batch.num_rows)
             neighbours, similarities = [[] for _ in raw], [[] for _ in raw]
             for chunk in text_chunks(batch.column(1)):
                 row, term, times = word_counts(chunk, index.terms)
@@ -209,9 +217,9 @@ def score_toxicity(docs: DataFrame, index: Examples, threshold: float = 0.5) ->
                 texts, first = np.unique(row, return_index=True)
                 for text, low, high in zip(texts + chunk.first, first, np.append(first[1:], len(row))):
                     found, near = nearest(index, term[low:high], weight[low:high])
-                    raw[text] = votes(index, found, near, high - low)
+                    raw[text] = vote(index, found, near)
                     neighbours[text], similarities[text] = index.ids[found].tolist(), near.tolist()
-            p = logistic(raw @ index.scale[:2] + index.scale[2])
+            p = logistic(raw * index.scale[0] + index.scale[1])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(p), pa.array((p >= threshold).astype(np.int32)),
                  pa.array(neighbours, pa.list_(pa.int64())), pa.array(similarities, pa.list_(pa.float64()))],
