@@ -21,11 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:\"[^\"]*\"|'[^']*'|[^'\">])*+(?<=/)>"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+(?<=/)>"
     r"|<(script|style|textarea|noscript|template|svg|iframe|title)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[!?/][^>]*>|([^<]+|<)", re.DOTALL | re.IGNORECASE)
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>|<[!?/][^>]*>|([^<]+|<)", re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?until)|\baria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']+))?""")
+UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 PUNCTUATION = re.compile(r"[.,;:!?…。，]")
 
@@ -61,6 +62,16 @@ class Block:
         self.within, self.path, self.text, self.linked, self.doubtful = within, path, text, linked, doubtful
 
 
+def is_hidden(attributes: str) -> bool:
+    """Whether an element's own attributes hide it; class names that only speak of hiding don't."""
+    lower = attributes.lower()
+    if "hidden" not in lower and "none" not in lower:
+        return False
+    values = {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(lower)}
+    return (values.get("hidden", "until-found") != "until-found" or values.get("aria-hidden") == "true"
+            or bool(UNSEEN.search(values.get("style", ""))))
+
+
 def read_blocks(page: str) -> list[Block]:
     """The page's visible blocks of text outside menus and the like, in order."""
     # Tag, number, step of the path, left out, doubtful elements.
@@ -111,7 +122,7 @@ def read_blocks(page: str) -> list[Block]:
                 elif stack[k][0] not in INLINE and stack[k][0] not in ("tbody", "td", "th"):
                     break
         names = " ".join("".join(x) for x in NAMES.findall(attributes)) if "=" in attributes else ""
-        left_out = stack[-1][3] or tag in OUTSIDE or bool(attributes and HIDDEN.search(attributes))
+        left_out = stack[-1][3] or tag in OUTSIDE or is_hidden(attributes)
         left_out = left_out or tag == "header" and not any(x[0] in ARTICLE for x in stack)
         doubt = tag == "form"
         if not left_out and names:
