@@ -14,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,10 @@ from pyspark.sql import functions as F
 from lares.llm.tables import labelled_texts
 from lares.llm.words import IN_LETTERS, LOWER, U64, Chunk, mix, text_chunks
 
-N = 5
+#: Bytes of an n-gram. Short texts are also judged by short ones, which say less.
+N, SHORT_N = 5, 3
+#: Bytes up to which a text is short.
+SHORT = 40
 LETTER = regex.compile(r"\p{L}")
 BLANK = 32
 #: Letters as they are counted: lower case, all else a blank.
@@ -40,23 +44,28 @@ class LanguageFilter(NamedTuple):
     false_positives: np.ndarray  # the chance for each language
 
 
-def grams(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
-    """Every window of N bytes with at most one blank, as a number, and whether it counts.
+def grams(chunk: Chunk, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of all texts as numbers, and where each text's begin (with the end of the last).
 
-    Windows that begin near the end of a text and reach into the next don't count.
+    A blank stands before and after each text. Windows with more than one blank don't count, but for single words.
     """
-    folded = FOLD[chunk.data]
-    m = max(0, len(folded) - N + 1)
-    value, blanks = np.zeros(m, U64), np.zeros(m, np.uint8)
-    for k in range(N):
+    length = np.diff(chunk.bounds)
+    row = np.repeat(np.arange(len(length)), length)
+    folded = np.full(len(row) + 2 * len(length), BLANK, np.uint8)
+    folded[np.arange(len(row)) + 2 * row + 1] = FOLD[chunk.data]
+    bounds = chunk.bounds + 2 * np.arange(len(chunk.bounds))
+    m = max(0, len(folded) - size + 1)
+    value, blanks = np.full(m, size, U64), np.zeros(m, np.uint8)
+    for k in range(size):
         part = folded[k:k + m]
         value = value << U64(8) | part
         blanks += part == BLANK
-    counts = blanks <= 1
-    for back in range(1, N):
-        at = chunk.bounds[1:-1] - back
+    counts = (blanks <= 1) | (blanks == 2) & (folded[:m] == BLANK) & (folded[size - 1:size - 1 + m] == BLANK)
+    # Windows that reach into the next text.
+    for back in range(1, size):
+        at = bounds[1:-1] - back
         counts[at[(at >= 0) & (at < m)]] = False
-    return value, counts
+    return value[counts], np.concatenate([[0], np.cumsum(counts)])[np.minimum(bounds, m)]
 
 
 def places(value: np.ndarray, hashes: int, size: int) -> Iterator[np.ndarray]:
@@ -99,9 +108,8 @@ def fit_language_filter(docs: DataFrame, usable: Column | None = None, sample: i
         for batch in batches:
             langs = np.array(batch.column(1).to_pylist(), object)
             for lang in sorted(set(langs)):
-                for chunk in text_chunks(batch.column(0).filter(pa.array(langs == lang))):
-                    value, counts = grams(chunk)
-                    gram, n = np.unique(value[counts], return_counts=True)
+                for size, chunk in ((n, c) for n in (N, SHORT_N) for c in text_chunks(batch.column(0).filter(pa.array(langs == lang)))):
+                    gram, n = np.unique(grams(chunk, size)[0], return_counts=True)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([lang] * len(gram), pa.string()), pa.array(gram.astype(np.int64)), pa.array(n)],
                         ["lang", "gram", "n"])
@@ -141,22 +149,23 @@ def identify_language(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, masks, hashes, by_chance = shared.value
         for batch in batches:
-            shares = np.zeros((batch.num_rows, len(languages)))
-            for chunk in text_chunks(batch.column(1)):
-                value, counts = grams(chunk)
-                value = value[counts]
-                mask = None
-                for at in places(value, hashes, masks.shape[1]):
-                    own = masks[:, at]
-                    mask = own if mask is None else mask & own
-                ends = np.concatenate([[0], np.cumsum(counts)])[np.minimum(chunk.bounds, len(counts))]
-                total = np.maximum(np.diff(ends), 1)
-                for k in range(len(languages)):
-                    seen = np.concatenate([[0], np.cumsum(
-                        mask[k // ROW] >> mask.dtype.type(k % ROW) & mask.dtype.type(1), dtype=np.int64)])
-                    found = np.diff(seen[ends]) / total
-                    shares[chunk.first:chunk.first + len(found), k] = \
-                        np.maximum(0, found - by_chance[k]) / (1 - by_chance[k])
+            found, total = np.zeros((batch.num_rows, len(languages)), np.int64), np.zeros(batch.num_rows, np.int64)
+            texts = batch.column(1)
+            every = np.arange(batch.num_rows)
+            short = np.flatnonzero(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False) <= SHORT)
+            for size, own in ((N, every), (SHORT_N, short)):
+                for chunk in text_chunks(texts.take(pa.array(own))):
+                    value, ends = grams(chunk, size)
+                    mask = None
+                    for at in places(value, hashes, masks.shape[1]):
+                        mask = masks[:, at] if mask is None else mask & masks[:, at]
+                    text = own[chunk.first:chunk.first + len(ends) - 1]
+                    total[text] += np.diff(ends)
+                    for k in range(len(languages)):
+                        seen = np.concatenate([[0], np.cumsum(
+                            mask[k // ROW] >> mask.dtype.type(k % ROW) & mask.dtype.type(1), dtype=np.int64)])
+                        found[text, k] += np.diff(seen[ends])
+            shares = np.maximum(0, found / np.maximum(total, 1)[:, None] - by_chance) / (1 - by_chance)
             known = np.array([bool(LETTER.search(t.as_py() or "")) for t in batch.column(1)], bool)
             if not languages:
                 known[:] = False
