@@ -26,7 +26,7 @@ UNITS = ("mm cm km ft mi mg kg lb oz ml sec min hr hrs day days hour hours minut
          "percent degrees mph kmh")
 #: Words that an occurrence's windows may lie beside their place.
 SHIFT = 3
-WORD = rf"{DIGITS}|\p{{L}}[\p{{L}}\p{{M}}]*|[{NAME}-{UNIT}]"
+WORD = rf"[a-z\p{{L}}][a-z\p{{L}}\p{{M}}]*+|{DIGITS}|[{NAME}-{UNIT}]"
 
 
 def template_words(text: Column) -> Column:
@@ -123,13 +123,15 @@ def occurrences(found: DataFrame) -> DataFrame:
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, size: int = 8, least_windows: int = 6,
-                      least_share: float = 0.5, least_literal: int = 5) -> DataFrame:
+                      least_share: float = 0.5, least_literal: int = 5, most_items: int = 2) -> DataFrame:
     """(doc_id, item_id, n_windows, share, changed) of every document that contains an item.
 
     A document contains an item if it has at least ``least_windows`` of its windows of ``size`` words, or the part
     ``least_share`` of them, or of those with ``least_literal`` words besides placeholders. Other windows count only with
     the item's own values, and windows with placeholders only if their values fit. Each occurrence is judged by itself, and the longest
-    one is given. ``changed`` tells items with other values than in the benchmark. An item of fewer than ``size`` words is one window of its full length. Null or empty texts and rows with null ids
+    one is given. ``changed`` tells items with other values than in the benchmark. An item of fewer than ``size`` words is one window of its full length.
+    Windows in more than ``most_items`` items, such as those of an instruction that opens many of them, count only towards the
+    share, and don't suffice if the item has others. Null or empty texts and rows with null ids
     match nothing; repeated rows count once; other columns are ignored.
     """
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
@@ -141,6 +143,9 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, size: int = 8, leas
     met = document_windows(docs, sizes).join(hashes, "hash")
     found = saved(saved(met, "met").join(windows.select("hash", "item_id", "at", "has_slots", "literal"), "hash")
                   .select("doc_id", "item_id", "place", "at", "has_slots", "literal"), "found")
+    # An item's windows are no more than its words.
+    shared = windows.groupBy("hash").agg(F.count_distinct("item_id").alias("n")).where(F.col("n") > most_items)
+    shared = windows.join(shared, "hash").groupBy("item_id").agg(F.collect_set("at").alias("shared"))
     of_item = windows.groupBy("item_id").agg(F.size(F.collect_set("at")).alias("of_item"),
                                              F.size(F.collect_set(F.when(F.col("literal"), F.col("at")))).alias("of_literal"))
     # Windows of few plain words are found only with the item's own values, so they don't lower the share of others.
@@ -149,7 +154,10 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, size: int = 8, leas
     # Of equally long occurrences one with the item's own values comes first.
     best = F.max(F.struct("n_windows", "share", (~F.col("changed")).alias("same"))).alias("best")
     return (occurrences(with_slots(found, docs, windows)).withColumn("n_windows", F.size("windows").cast("long"))
-            .join(of_item, "item_id").withColumn("share", share)
-            .where((F.col("n_windows") >= least_windows) | (F.col("share") >= least_share))
+            .join(of_item.join(shared, "item_id", "left"), "item_id").withColumn("share", share)
+            .withColumn("shared", F.coalesce("shared", F.array().cast("array<int>")))
+            .withColumn("own", F.size(F.array_except("windows", "shared")))
+            .where((F.col("own") >= least_windows) | (F.col("share") >= least_share)
+                   & ((F.col("own") > 0) | (F.size("shared") == F.col("of_item"))))
             .groupBy("doc_id", "item_id").agg(best)
             .select("doc_id", "item_id", "best.n_windows", "best.share", (~F.col("best.same")).alias("changed")))

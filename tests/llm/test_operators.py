@@ -125,6 +125,17 @@ def test_each_occurrence_of_a_benchmark_item_is_judged_by_itself(spark):
     assert found[1].n_windows == found[2].n_windows == found[4].n_windows
 
 
+def test_an_instruction_that_many_items_share_is_no_item(spark):
+    opening = "Read the following passage with care and then answer the question below in one short sentence of your own. "
+    ends = ["Which river did the old miller cross that night?", "Why did the captain burn all of his letters?",
+            "How many lanterns hung over the long stone bridge?"]
+    rows = [(1, GOOD + opening + GOOD), (2, GOOD + opening + ends[1]), (3, GOOD)]
+    found = benchmark_overlap.benchmark_overlap(spark.createDataFrame(rows, "doc_id long, text string"),
+                                                spark.createDataFrame([(k, opening + e) for k, e in enumerate(ends)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect() if r.share == 1} == {(2, 1)}
+    assert {r.doc_id for r in found.collect()} == {2}
+
+
 def test_short_and_number_dense_benchmark_items(spark):
     items = {1: "What is the capital of France?", 2: "What is 12 + 7 * 3 - 5 / 2 + 9 * 4 - 8 + 6?", 3: "Who wrote Hamlet?", 4: "?!"}
     rows = [(1, f"{GOOD}{items[1]} {GOOD}"), (2, GOOD + items[2]), (3, items[2].replace("12", "13").replace("9", "1")),
@@ -147,9 +158,37 @@ def test_classifiers_learn_and_take_odd_rows(docs, labelled):
     assert toxicity.score_toxicity(docs, index).count() == line_labels.judge_lines(docs, lines).count() == len(TEXTS)
 
 
+def test_neighbours_alone_decide_on_toxicity(labelled):
+    texts, labels = labelled
+    index = toxicity.fit_examples(texts, labels)
+    turned = index._replace(toxic=1 - index.toxic)
+    before, after = ({r.doc_id: r.predicted for r in toxicity.score_toxicity(texts, i).collect()} for i in (index, turned))
+    assert {d for d, p in before.items() if p} == {d for d, p in after.items() if not p}
+
+
+def test_nearest_examples_equal_brute_force():
+    draw = np.random.default_rng(1)
+    n, n_words = 700, 300
+    row = np.repeat(np.arange(n), 12)
+    word = (n_words * draw.random(len(row))**2).astype(np.uint64)
+    row, word = np.array(sorted(set(zip(row.tolist(), word.tolist())))).T
+    index = toxicity.build_examples(np.arange(n), (np.arange(n) % 3 == 0).astype(float), row, word.astype(np.uint64), np.ones(len(row)))
+    place = np.searchsorted(index.terms, word.astype(np.uint64))
+    vectors = np.zeros((n, len(index.terms)))
+    vectors[row, place] = toxicity.unit_vectors(row, place, np.ones(len(row)), index.idf, n)
+    similar = vectors @ vectors.T
+    for k in range(0, n, 7):
+        own = np.flatnonzero(vectors[k])
+        found, near = toxicity.nearest(index, own, vectors[k, own])
+        assert np.allclose(near, np.sort(similar[k])[::-1][:len(near)], atol=1e-6) and len(near) == toxicity.NEIGHBOURS
+        assert np.allclose(similar[k, index.ids[found]], near, atol=1e-6)
+
+
 def test_empty_tables(spark, docs, labelled):
     none, no_labels = docs.limit(0), labelled[1].limit(0)
     assert packing.pack_documents(none).count() == jaccard_join.link_documents(none).count() == 0
+    items = docs.selectExpr("doc_id as item_id", "text")
+    assert benchmark_overlap.benchmark_overlap(none, items).count() == benchmark_overlap.benchmark_overlap(docs, items.limit(0)).count() == 0
     for fit, use in ((quality_model.fit_quality_model, quality_model.score_quality),
                      (toxicity.fit_examples, toxicity.score_toxicity), (line_labels.fit_line_model, line_labels.judge_lines)):
         assert use(docs, fit(docs, no_labels)).count() == len(TEXTS)
@@ -163,6 +202,15 @@ def test_languages(spark):
     assert found == {i: lang if i < 90 else "und" for i, _, lang in rows}
 
 
+def test_single_words(spark):
+    rows = [(i, "The cat of the house and the dog in the garden " if i % 2 else "Der Hund und die Katze in dem Haus ", "en" if i % 2 else "de")
+            for i in range(40)]
+    model = language.fit_language_filter(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    words = {"the": "en", "of": "en", "AND": "en", "und": "de", "der": "de", "": "und"}
+    found = language.identify_language(spark.createDataFrame(list(enumerate(words)), "doc_id long, text string"), model)
+    assert {list(words)[r.doc_id]: r.lang_pred for r in found.collect()} == words
+
+
 def test_more_languages_than_a_mask_has_bits(spark):
     # Made-up languages, each with words of its own; the last one is rare.
     letters = "abcdefghij"
@@ -199,6 +247,19 @@ def test_an_article_in_an_element_named_like_something_else(start, end):
     assert (GOOD * 5).strip() in text and "Most read" not in text
 
 
+@pytest.mark.parametrize("start", ["<div class='overflow-hidden'>", "<div style='overflow:hidden'>", "<div class='hidden-print'>",
+                                   "<div hidden=until-found>", '<div class="a"">', "<div class=a'>", '<div title="a > b" class=\'x\'>'])
+def test_an_article_in_an_element_that_seems_hidden_or_broken(start):
+    page = f"<body>{start}<p>{GOOD * 2}</p><p title=\"x\">{GOOD * 3}</p></div></body>"
+    assert html_text.main_text(page) == (GOOD * 5).strip()
+
+
+@pytest.mark.parametrize("attributes", ["hidden", "class=a hidden=''", "aria-hidden='true'", "style='display: none'", 'style="visibility:hidden"'])
+def test_hidden_elements_are_left_out(attributes):
+    page = f"<body><p>{GOOD * 2}</p><div {attributes}><p>{GOOD * 9} unseen</p></div><p>{GOOD * 3}</p></body>"
+    assert html_text.main_text(page) == (GOOD * 5).strip()
+
+
 def test_many_comments_do_not_outweigh_the_article():
     comments = f"<div class=comments>{f'<p>{GOOD}</p>' * 300}</div>"
     assert html_text.main_text(f"<body><div><p>{GOOD * 3}</p><p>{GOOD * 2}</p></div>{comments}</body>") == (GOOD * 5).strip()
