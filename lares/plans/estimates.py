@@ -15,6 +15,7 @@ from lares.operators.estimates import (ReplicateEstimator, dense_replicate_sums,
                                        psu_totals, recalibrated_replicate_totals,
                                        single_psu_adjustment, zero_filled_variance)
 from lares.plans.analysis_sql import analysis_ctes
+from lares.plans.demand_intervals import demand_and_replicates, psu_cells
 from lares.plans.survey import HEAD_ROLE, SurveyAnalysis, headship_rates, is_candidate
 
 REPLICATES = 50
@@ -199,41 +200,6 @@ def mean_real_income_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("region_code", "mean", "se", "low", "high")
 
 
-def demand_replicate_se(a: SurveyAnalysis, est: ReplicateEstimator) -> DataFrame:
-    """``(region_code, se)``: bootstrap standard error of regional demand, the
-    age-band rates and the cell populations both recomputed per replicate (not
-    recalibrated); a replicate in which a needed rate has a zero denominator is
-    left out."""
-    role = F.col("role")
-    hn = est.psu_totals(a.domain, ["age_band"], {
-        "num": F.when(role == HEAD_ROLE, F.col("weight")).otherwise(0.0),
-        "den": F.when(role.isNotNull(), F.col("weight")).otherwise(0.0)})
-    rates = dense_replicate_sums(hn, est.reps, ["age_band"], ["num", "den"], est.replicates) \
-        .select("age_band", "replicate", F.try_divide(F.col("num"), F.col("den")).alias("_rate"))
-    cells = ["region_code", "income_band", "age_band"]
-    cand = est.psu_totals(a.domain.where(is_candidate()), cells, {"pop": F.col("weight")})
-    pops = dense_replicate_sums(cand, est.reps, cells, ["pop"], est.replicates)
-    # replicate rates: one row per age band and replicate, a bounded table
-    j = pops.join(F.broadcast(rates), ["age_band", "replicate"], "left")
-    d_r = j.groupBy("region_code", "replicate").agg(
-        strict_sum(F.col("pop") * F.col("_rate")).alias("_d"))
-    return d_r.groupBy("region_code").agg(F.stddev_samp("_d").alias("se"))
-
-
-def housing_demand_ci(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regional housing demand with intervals carrying both rate and population uncertainty.
-
-    For each replicate the age-band rates and the cell populations are recomputed
-    with replicate weights, and the region's demand is rebuilt from them; a
-    replicate in which a needed rate has a zero denominator is left out.
-    """
-    from lares.plans.housing import demand_by_region_table
-    a, est = _setup(spark, data_dir)
-    demand = demand_by_region_table(a.housing_demand()).select("region_code", "demand")
-    out = null_safe_join(demand, demand_replicate_se(a, est), ["region_code"], "left")
-    return est.with_interval(out, "demand").select("region_code", "demand", "se", "low", "high")
-
-
 def recalibrated_population_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate population per region with bootstrap intervals whose replicates are
     post-stratified again to the population controls.
@@ -289,14 +255,14 @@ def recalibrated_demand_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     """Housing demand per region with bootstrap intervals whose replicates are
     post-stratified again, for both the headship rates and the candidate population.
 
-    ``se_plain`` is the standard error of :func:`housing_demand_ci` (replicates not
+    ``se_plain`` is the standard error of the plain demand interval (replicates not
     recalibrated); replicates with an undefined rate are left out, as there.
     """
     from lares.plans.housing import demand_by_region_table
     a, est = _setup(spark, data_dir)
     reps = recalibrated_demand_replicates(a, est)
     se = reps.groupBy("region_code").agg(F.stddev_samp("demand").alias("se"))
-    plain = demand_replicate_se(a, est).withColumnRenamed("se", "se_plain")
+    plain = demand_and_replicates(psu_cells(a), est)[1].groupBy("region_code").agg(F.stddev_samp("demand").alias("se_plain"))
     demand = demand_by_region_table(a.housing_demand()).select("region_code", "demand")
     out = null_safe_join(null_safe_join(demand, se, ["region_code"], "left"), plain,
                          ["region_code"], "left")

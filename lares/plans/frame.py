@@ -15,6 +15,7 @@ from lares.plans.survey import (REAL_INCOME_COLUMNS, LITERAL_KEYS, SurveyAnalysi
 from lares.sources.households import HOUSEHOLD_COLUMNS, households_as_of as frame_as_of
 from lares.sources.persons import PERSON_COLUMNS, persons_with_households as attach_all
 from lares.sources.regions import label_regions as attach_region_names
+from lares.sources.published import published
 from lares.sources.tables import read_table
 
 CTES = analysis_ctes()
@@ -110,9 +111,15 @@ GROUP BY region_code, period"""
 HOUSEHOLDS_AS_OF_SQL = analysis_ctes(cutoff="2018-10-01 00:00:00") + "SELECT household_id, region_code, stratum, base_weight, post_stratum, population, visit_date, received_at FROM frame"
 
 
-def load_households(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current, valid row per household: the survey's sampling frame."""
-    return SurveyAnalysis(spark, data_dir).household_load.households
+def load_households(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """One current, valid row per household: the survey's sampling frame.
+
+    Published with it: ``household_rejects`` with their reason, and ``household_repeats``, the number of
+    repeated deliveries that were removed.
+    """
+    load = SurveyAnalysis(spark, data_dir).household_load
+    return published(spark, folder, {"households": load.households, "household_rejects": load.rejects,
+                                     "household_repeats": load.repeats})
 
 
 def households_as_of(spark: SparkSession, data_dir: str,
@@ -121,9 +128,10 @@ def households_as_of(spark: SparkSession, data_dir: str,
     return frame_as_of(read_table(spark, data_dir, "households"), cutoff).households
 
 
-def load_persons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct person rows whose household is in the frame."""
-    return SurveyAnalysis(spark, data_dir).person_load.persons
+def load_persons(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Distinct person rows whose household is in the frame; the others are published as ``person_orphans``."""
+    load = SurveyAnalysis(spark, data_dir).person_load
+    return published(spark, folder, {"persons": load.persons, "person_orphans": load.orphans})
 
 
 def persons_with_households(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,15 +155,15 @@ def individual_income(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("household_id", "person_no", *[f"{c}_m" for c in INCOME_FIELDS], "income")
 
 
-def real_income(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The person analysis table: design fields, region name and real income."""
-    return SurveyAnalysis(spark, data_dir).real_income.select(*REAL_INCOME_COLUMNS)
+def real_income(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The person analysis table, published: design fields, region name and real income."""
+    return published(spark, folder, {"real_income": SurveyAnalysis(spark, data_dir).real_income.select(*REAL_INCOME_COLUMNS)})
 
 
-def calibrate_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Post-stratified weight of every person of the analysis table."""
-    return SurveyAnalysis(spark, data_dir).calibrated.select(
-        "household_id", "person_no", "stratum", "post_stratum", "base_weight", "weight")
+def calibrate_weights(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Post-stratified weight of every person of the analysis table, published."""
+    return published(spark, folder, {"calibrated_weights": SurveyAnalysis(spark, data_dir).calibrated.select(
+        "household_id", "person_no", "stratum", "post_stratum", "base_weight", "weight")})
 
 
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,9 @@ from lares.functions.aggregates import strict_sum
 from lares.operators.reshape import complete_grid, pivot_wider, unpivot_longer
 from lares.plans.analysis_sql import analysis_ctes
 from lares.plans.survey import SurveyAnalysis
+from lares.session import stored
+from lares.sources.export import write_locale_csv
+from lares.sources.published import published
 
 INCOME_BANDS = (1, 2, 3, 4, 5)
 
@@ -60,9 +63,15 @@ def demand_by_region_income_table(demand: DataFrame, keys: list[str] = (),
 
 # -- queries ------------------------------------------------------------------
 
-def housing_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demand for new households per region, income band and age band."""
-    return SurveyAnalysis(spark, data_dir).housing_demand()
+def housing_demand(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Demand for new households per region, income band and age band.
+
+    Published as a table and, as ``housing_demand_text``, in a text file for spreadsheets.
+    """
+    # A few thousand rows at most, stored so that both forms come from one computation.
+    demand = stored(SurveyAnalysis(spark, data_dir).housing_demand().coalesce(1), "demand")
+    return published(spark, folder, {"housing_demand": demand, "housing_demand_text": demand},
+                     {"housing_demand_text": write_locale_csv})
 
 
 def headship_rate(spark: SparkSession, data_dir: str) -> DataFrame:

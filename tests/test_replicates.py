@@ -202,7 +202,8 @@ def test_recalibrated_demand_replicates_match_person_level_computation(spark, sm
 
 
 def test_recalibrated_demand_reports_the_plain_interval_error(spark, small_dir):
-    from lares.plans.estimates import housing_demand_ci, recalibrated_demand_ci
+    from lares.plans.demand_intervals import housing_demand_ci
+    from lares.plans.estimates import recalibrated_demand_ci
     plain = {r["region_code"]: (r["demand"], r["se"])
              for r in housing_demand_ci(spark, small_dir).collect()}
     recal = recalibrated_demand_ci(spark, small_dir).collect()
