@@ -30,12 +30,11 @@ FIRST = 8
 
 
 class Examples(NamedTuple):
-    """An index: term ``t``'s postings of block ``b`` are ``starts[t, b]:starts[t, b + 1]``."""
+    """Vectors of the examples by term: term ``t`` is in ``texts[t]`` of them, whose ``numbers`` and ``weights`` follow in order."""
 
     terms: np.ndarray
     idf: np.ndarray
-    starts: np.ndarray
-    highest: np.ndarray
+    texts: np.ndarray
     numbers: np.ndarray
     weights: np.ndarray
     toxic: np.ndarray
@@ -43,6 +42,16 @@ class Examples(NamedTuple):
     scale: np.ndarray
 
 
+class Blocks(NamedTuple):
+    """Where the postings of each term and block begin, term by term, and their largest weights.
+
+    This is larger than the vectors, so each task makes it from them.
+    """
+
+    starts: np.ndarray
+    highest: np.ndarray
+
+
 def word_counts(chunk: Chunk, terms: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text number, term, occurrences) of each text's words, by text.
 
@@ -92,25 +101,28 @@ def build_examples(ids: np.ndarray, toxic: np.ndarray, row: np.ndarray, word: np
     kept = kept[np.lexsort((ids[kept], lead[kept]))]
     number = np.zeros(n, np.int64)
     number[kept] = np.arange(len(kept))
-    number, blocks = number[row], -(-len(kept) // BLOCK)
+    number = number[row]
     order = np.lexsort((number, term))
-    number, term, weight = number[order], term[order], weight[order]
-    cell = term * blocks + number // BLOCK
-    starts = np.searchsorted(cell, np.arange(len(terms) * blocks + 1)).astype(np.int32)
-    highest = np.zeros(len(terms) * blocks, np.float32)
-    np.maximum.at(highest, cell, np.nextafter(weight.astype(np.float32), np.float32(2)))
-    places = np.arange(len(terms))[:, None] * blocks + np.arange(blocks + 1)
-    return Examples(terms, idf, starts[places], highest.reshape(len(terms), blocks), number, weight,
-                    toxic[kept], ids[kept], np.zeros(2))
+    return Examples(terms, idf, df.astype(np.int32), number[order].astype(np.int32), weight[order], toxic[kept], ids[kept], np.zeros(2))
+
+
+def make_blocks(index: Examples) -> Blocks:
+    blocks = -(-len(index.ids) // BLOCK)
+    cell = np.repeat(np.arange(len(index.terms)) * blocks, index.texts) + index.numbers // BLOCK
+    starts = np.zeros(len(index.terms) * blocks + 1, np.int32)
+    np.cumsum(np.bincount(cell, minlength=len(starts) - 1), out=starts[1:])
+    highest = np.zeros(len(starts) - 1, np.float32)
+    np.maximum.at(highest, cell, np.nextafter(index.weights.astype(np.float32), np.float32(2)))
+    return Blocks(starts, highest.reshape(len(index.terms), blocks))
 
 
-def nearest(index: Examples, term: np.ndarray, weight: np.ndarray, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
+def nearest(index: Examples, made: Blocks, term: np.ndarray, weight: np.ndarray, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
     """The examples nearest to a vector, with their similarities, nearest first; ``but`` is passed over.
 
     Examples that share no term are no neighbours. Of equally near ones the first in the index win.
     """
-    bounds = weight @ index.highest[term]
-    starts = index.starts[term]
+    bounds = weight @ made.highest[term]
+    first = term[:, None] * made.highest.shape[1]
     found, near = np.zeros(0, np.int64), np.zeros(0)
     order = np.argsort(-bounds, kind="stable")
     order = order[bounds[order] > 0]
@@ -118,8 +130,8 @@ def nearest(index: Examples, term: np.ndarray, weight: np.ndarray, but: int = -1
     for blocks in (order[:FIRST], order[FIRST:]):
         if len(near) == NEIGHBOURS:
             blocks = blocks[bounds[blocks] + 1e-5 >= near[-1]]
-        low = starts[:, blocks]
-        size = starts[:, blocks + 1] - low
+        low = made.starts[first + blocks]
+        size = made.starts[first + blocks + 1] - low
         owner = np.repeat(weight, size.sum(1))
         low, size = low.ravel(), size.ravel()
         place = np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
@@ -152,7 +164,7 @@ def fit_examples(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
     texts = labelled_texts(docs, "toxic", sample // 2, usable & F.col("toxic").eqNullSafe(1), labels).unionByName(
         labelled_texts(docs, "toxic", sample - sample // 2, usable & F.col("toxic").eqNullSafe(0), labels))
     n_labels, n_toxic = labels.where(usable & F.col("toxic").isNotNull()).agg(F.count("*"), F.sum("toxic")).first()
-    fields = ("terms", "idf", "starts", "highest", "numbers", "weights", "toxic", "ids", "scale")
+    fields = Examples._fields
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, toxic, parts, n = [], [], [], 0
@@ -166,16 +178,14 @@ def fit_examples(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
         row, word, times = (np.concatenate(x) for x in zip(*parts))
         ids, toxic = np.array(ids), np.array(toxic, float)
         index = build_examples(ids, toxic, row, word, times)
-        owner = np.zeros(len(index.numbers), np.int64)
-        owner[:] = index.numbers
-        term = np.repeat(np.arange(len(index.terms)), index.starts[:, -1] - index.starts[:, 0]) \
-            if len(index.terms) else owner
+        made, owner = make_blocks(index), index.numbers
+        term = np.repeat(np.arange(len(index.terms)), index.texts)
         order = np.argsort(owner, kind="stable")
         ends = np.searchsorted(owner[order], np.arange(len(index.ids) + 1))
         raw = []
         for k in range(len(index.ids)):
             own = order[ends[k]:ends[k + 1]]
-            raw.append(vote(index, *nearest(index, term[own], index.weights[own], k)))
+            raw.append(vote(index, *nearest(index, made, term[own], index.weights[own], k)))
         rest = len(ids) - len(index.ids)
         x = np.array(raw + [0.0] * rest)
         y = np.concatenate([index.toxic, np.zeros(rest)])
@@ -184,15 +194,14 @@ def fit_examples(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
         odds = [(part + 0.5) / (whole - part + 0.5) for part, whole in ((n_toxic, n_labels), (toxic.sum(), len(toxic)))]
         index = index._replace(scale=np.array([slope, constant + np.log(odds[0] / odds[1])]))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(fields), pa.array([str(v.dtype) for v in index]), pa.array([v.shape for v in index], pa.list_(pa.int64())),
+            [pa.array(list(fields)), pa.array([str(v.dtype) for v in index]), pa.array([v.shape for v in index], pa.list_(pa.int64())),
              pa.array([np.ascontiguousarray(v).tobytes() for v in index])], ["field", "kind", "shape", "data"])
 
     rows = texts.select(texts["doc_id"].cast("long"), "text", "toxic").repartition(1).sortWithinPartitions("doc_id").mapInArrow(
         fit, "field string, kind string, shape array<long>, data binary").collect()
     if not rows:
         none = np.zeros(0)
-        return Examples(none.astype(U64), none, np.zeros((0, 1), int), np.zeros((0, 0)), none.astype(int), none, none,
-                        none.astype(int), np.zeros(2))
+        return Examples(none.astype(U64), none, none.astype(int), none.astype(int), none, none, none.astype(int), np.zeros(2))
     return Examples(**{r["field"]: np.frombuffer(r["data"], r["kind"]).reshape(r["shape"]) for r in rows})
 
 
@@ -208,6 +217,7 @@ def score_toxicity(docs: DataFrame, index: Examples, threshold: float = 0.5) ->
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
+        made = make_blocks(index)
         for batch in batches:
             raw = np.zeros(batch.num_rows)
             neighbours, similarities = [[] for _ in raw], [[] for _ in raw]
@@ -216,7 +226,7 @@ def score_toxicity(docs: DataFrame, index: Examples, threshold: float = 0.5) ->
                 weight = unit_vectors(row, term, times, index.idf, len(chunk.bounds) - 1)
                 texts, first = np.unique(row, return_index=True)
                 for text, low, high in zip(texts + chunk.first, first, np.append(first[1:], len(row))):
-                    found, near = nearest(index, term[low:high], weight[low:high])
+                    found, near = nearest(index, made, term[low:high], weight[low:high])
                     raw[text] = vote(index, found, near)
                     neighbours[text], similarities[text] = index.ids[found].tolist(), near.tolist()
             p = logistic(raw * index.scale[0] + index.scale[1])

@@ -173,13 +173,14 @@ def test_nearest_examples_equal_brute_force():
     word = (n_words * draw.random(len(row))**2).astype(np.uint64)
     row, word = np.array(sorted(set(zip(row.tolist(), word.tolist())))).T
     index = toxicity.build_examples(np.arange(n), (np.arange(n) % 3 == 0).astype(float), row, word.astype(np.uint64), np.ones(len(row)))
+    blocks = toxicity.make_blocks(index)
     place = np.searchsorted(index.terms, word.astype(np.uint64))
     vectors = np.zeros((n, len(index.terms)))
     vectors[row, place] = toxicity.unit_vectors(row, place, np.ones(len(row)), index.idf, n)
     similar = vectors @ vectors.T
     for k in range(0, n, 7):
         own = np.flatnonzero(vectors[k])
-        found, near = toxicity.nearest(index, own, vectors[k, own])
+        found, near = toxicity.nearest(index, blocks, own, vectors[k, own])
         assert np.allclose(near, np.sort(similar[k])[::-1][:len(near)], atol=1e-6) and len(near) == toxicity.NEIGHBOURS
         assert np.allclose(similar[k, index.ids[found]], near, atol=1e-6)
 
