@@ -23,10 +23,10 @@ from lares.llm.calibration import fit_logistic, logistic
 from lares.llm.tables import labelled_texts
 from lares.llm.words import IN_LETTERS, LOWER, U64, Chunk, find_words, span_hashes, text_chunks
 
-BLOCK = 64
+BLOCK = 256
 NEIGHBOURS = 15
 #: Blocks that a search looks at before it rules out others.
-FIRST = 8
+FIRST = 3
 
 
 class Examples(NamedTuple):
