@@ -131,6 +131,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int =
         return pa.RecordBatch.from_arrays([*arrays, *more.values()], [*names, *more])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()  # what earlier tasks of this worker left
         ids_of = word_ids(tokenizer)
         packer = Packer(length, windows, TaskContext.get().partitionId() << 32)
         ready, kind = [], None
@@ -148,7 +149,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int =
                     piece = ids[start * ID_BYTES:(start + length) * ID_BYTES]
                     size = len(piece) // ID_BYTES
                     ready += packer.add((doc_id, start, size, total, piece), size) or ()
-                    if len(ready) >= 2000:
+                    if len(ready) >= 500:
                         yield out(ready, True)
                         ready = []
         if ready:
