@@ -72,6 +72,38 @@ def with_bands(rows: DataFrame) -> DataFrame:
     })
 
 
+def stratum_cell() -> list[Column]:
+    """What base weights are summed by before they are calibrated."""
+    return [F.col("post_stratum"), F.col("region_code"), F.col("income_band"), F.col("age_band"),
+            in_universe().alias("_universe")]
+
+
+def weighed_classes() -> dict[str, Column]:
+    """The persons whose base weights the housing model sums, by the name of the sum."""
+    role = F.col("role")
+    return {"_all": F.lit(True), "_head": role == HEAD_ROLE, "_non_head": role != HEAD_ROLE,
+            "_cand": is_candidate()}
+
+
+def calibrated_cells(sums: DataFrame, controls: DataFrame, keys: list[str]) -> DataFrame:
+    """Calibrated ``heads``, ``non_heads`` and ``population`` per region, income band and age band.
+
+    ``sums`` holds base-weight sums per ``stratum_cell``, ``controls`` the population of each
+    post-stratum; a post-stratum without one fails the job.
+    """
+    g = sums.withColumn("_sample", F.sum("_all").over(Window.partitionBy(*keys, "post_stratum")))
+    g = g.join(controls, "post_stratum", "left")
+    ratio = F.when(F.col("control").isNull(), F.raise_error(F.concat(
+        F.lit("post-stratum without population control: "),
+        F.col("post_stratum").cast("string")))).otherwise(
+        F.col("control") / F.col("_sample")).cast("double")
+    g = g.withColumn("_ratio", ratio).where(F.col("_universe"))
+    return g.groupBy(*keys, "region_code", "income_band", "age_band").agg(
+        F.sum(F.col("_head") * F.col("_ratio")).alias("heads"),
+        F.sum(F.col("_non_head") * F.col("_ratio")).alias("non_heads"),
+        F.sum(F.col("_cand") * F.col("_ratio")).alias("population"))
+
+
 class SurveyAnalysis:
     """Lazily built tables of one analysis over a folder of delivered tables.
 
@@ -224,25 +256,9 @@ class SurveyAnalysis:
         window over its few cells.
         """
         bw = F.col("base_weight") * (F.col("copies") if self.literal else F.lit(1))
-        role = F.col("role")
-        keys = self.keys
-        g = self.priced.groupBy(*keys, "post_stratum", "region_code", "income_band", "age_band",
-                                in_universe().alias("_universe")).agg(
-            F.sum(bw).alias("_all"),
-            F.sum(F.when(role == HEAD_ROLE, bw)).alias("_head"),
-            F.sum(F.when(role != HEAD_ROLE, bw)).alias("_non_head"),
-            F.sum(F.when(is_candidate(), bw)).alias("_cand"))
-        g = g.withColumn("_sample", F.sum("_all").over(Window.partitionBy(*keys, "post_stratum")))
-        g = g.join(frame_controls(self.frame), "post_stratum", "left")
-        ratio = F.when(F.col("control").isNull(), F.raise_error(F.concat(
-            F.lit("post-stratum without population control: "),
-            F.col("post_stratum").cast("string")))).otherwise(
-            F.col("control") / F.col("_sample")).cast("double")
-        g = g.withColumn("_ratio", ratio).where(F.col("_universe"))
-        return g.groupBy(*keys, "region_code", "income_band", "age_band").agg(
-            F.sum(F.col("_head") * F.col("_ratio")).alias("heads"),
-            F.sum(F.col("_non_head") * F.col("_ratio")).alias("non_heads"),
-            F.sum(F.col("_cand") * F.col("_ratio")).alias("population"))
+        sums = self.priced.groupBy(*self.keys, *stratum_cell()).agg(
+            *[F.sum(F.when(member, bw)).alias(name) for name, member in weighed_classes().items()])
+        return calibrated_cells(sums, frame_controls(self.frame), self.keys)
 
     def headship_rates(self, by: tuple[str, ...] = ()) -> DataFrame:
         """Weighted heads, non-heads and their rate per age band (and ``by``)."""
@@ -258,8 +274,12 @@ class SurveyAnalysis:
     def housing_demand(self) -> DataFrame:
         """``population * rate`` per cell; the age band's rate is a window over the
         cell table (at most regions x income bands rows per band)."""
+        return self.demand_of(self.cells)
+
+    def demand_of(self, cells: DataFrame) -> DataFrame:
+        """Housing demand from calibrated cells."""
         band = Window.partitionBy(*self.keys, "age_band")
-        cells = self.cells.withColumn("rate", rate_of(F.sum("heads").over(band),
+        cells = cells.withColumn("rate", rate_of(F.sum("heads").over(band),
                                                       F.sum("non_heads").over(band)))
         cells = cells.where(F.col("population").isNotNull())
         out = label_regions(cells, self.labels)

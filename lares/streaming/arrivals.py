@@ -1,55 +1,38 @@
 """Fieldwork monitor: households received per region and arrival day, from a stream.
 
 A household delivered again later must not be counted again, so the stream
-keeps one state entry per household (its first arrival). The state is held
-by ``applyInPandasWithState`` keyed by ``household_id``: Spark shuffles each
-micro-batch by household and only the households of that batch touch their
-state. Each household's first arrival is emitted once to an append-only
-Parquet sink (exactly-once through the sink's own log); the daily counts are
-an aggregate over that table. No watermark drops late rows: a household
-received months after its interview counts on its arrival day.
+keeps one state entry per household, its earliest arrival, in a streaming
+aggregate keyed by ``household_id``: only the households of a micro-batch touch
+their state. Each batch writes the present state of its households to its own
+folder, which a repeated batch replaces. The daily counts take each household's
+earliest arrival from there, also if it came in later than another. No watermark
+drops late rows: a household received months after its interview counts on its
+arrival day.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from lares.streaming.common import file_stream, run_available
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
-FIRST_ARRIVAL_SCHEMA = "household_id long, region_code long, received_at timestamp"
-STATE_SCHEMA = "seen boolean"
+from lares.functions.dates import utc_day
+from lares.streaming.common import file_stream, read_batches, run_available, write_batch
 
-
-def first_arrival(key: tuple, batches: Iterator[pd.DataFrame],
-                  state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a household's earliest row the first time it is seen; afterwards nothing."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values(["received_at", "region_code"], kind="stable",
-                             na_position="last").head(1)
-    state.update((True,))
-    yield first[["household_id", "region_code", "received_at"]]
+ARRIVAL_SCHEMA = StructType([StructField("household_id", LongType()), StructField("region_code", LongType()),
+                             StructField("received_at", TimestampType())])
 
 
 def first_arrivals(households: DataFrame) -> DataFrame:
-    """Streaming first arrival of each household (stateful, keyed by household)."""
-    return households.select("household_id", "region_code", "received_at") \
-        .groupBy("household_id").applyInPandasWithState(
-            first_arrival, FIRST_ARRIVAL_SCHEMA, STATE_SCHEMA, "append",
-            GroupStateTimeout.NoTimeout)
+    """The earliest arrival of each household; of equal times the lowest region code, missing values last."""
+    order = F.struct(F.col("received_at").isNull(), "received_at", F.col("region_code").isNull(), "region_code")
+    first = households.groupBy("household_id").agg(F.min(order).alias("first"))
+    return first.select("household_id", "first.region_code", "first.received_at")
 
 
 def daily_counts(arrivals: DataFrame) -> DataFrame:
     """Households first received per region and UTC arrival day."""
-    return arrivals.groupBy("region_code", F.to_date("received_at").alias("day")).agg(
+    return arrivals.groupBy("region_code", utc_day("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("households"))
 
 
@@ -63,14 +46,17 @@ class ArrivalMonitor:
         self.out = out.rstrip("/")
         self.max_files = max_files_per_trigger
 
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{self.out}/arrivals/batch={batch_id}")
+
     def run(self) -> None:
         """Process every household file available now, resuming from the checkpoint."""
-        stream = file_stream(self.spark, self.source, FIRST_ARRIVAL_SCHEMA, self.max_files)
-        query = (first_arrivals(stream).writeStream.format("parquet")
-                 .option("path", f"{self.out}/arrivals")
+        stream = file_stream(self.spark, self.source, ARRIVAL_SCHEMA, self.max_files)
+        query = (first_arrivals(stream).writeStream.foreachBatch(self.process_batch)
                  .option("checkpointLocation", f"{self.out}/_checkpoint")
-                 .outputMode("append").trigger(availableNow=True).start())
+                 .outputMode("update").trigger(availableNow=True).start())
         run_available(query)
 
     def counts(self) -> DataFrame:
-        return daily_counts(self.spark.read.parquet(f"{self.out}/arrivals"))
+        arrivals = read_batches(self.spark, f"{self.out}/arrivals", ARRIVAL_SCHEMA)
+        return daily_counts(first_arrivals(arrivals))

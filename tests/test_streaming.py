@@ -124,3 +124,53 @@ def test_upserts_equal_a_full_load(spark, tmp_path, boundaries):
     job.compact()
     assert same_rows(job.current().households, want.households)
     assert same_rows(job.current().rejects, want.rejects)
+
+
+def test_live_demand_corrects_changed_households(spark, tmp_path):
+    d = data_dir("sf0.001")
+    sources = {k: tmp_path / k for k in ("persons", "households")}
+    tables = {k: read_table(spark, d, k) for k in sources}
+    first = tables["households"]
+    later = F.timestamp_micros(F.unix_micros("received_at") + 1)
+    part = F.pmod(F.xxhash64("household_id"), F.lit(20))
+    # made up for the test: one microsecond later, households are delivered again with another
+    # place, weight and control, others without a usable weight
+    moved = first.where(part == 0).withColumns({
+        "received_at": later, "post_stratum": F.lit(11), "stratum": F.lit(1001),
+        "base_weight": F.col("base_weight") * 2, "population": F.col("population") + 1000})
+    gone = first.where(part == 1).withColumns({"received_at": later, "base_weight": F.lit(None).cast("double")})
+    again = moved.unionByName(gone)
+    persons = tables["persons"]
+    late = F.pmod(F.xxhash64("household_id", "person_no"), F.lit(10)) == 0
+    schemas = {k: t.schema for k, t in tables.items()}
+
+    def deliver(kind, rows):
+        rows.coalesce(1).write.mode("append").parquet(str(sources[kind]))
+
+    def job():
+        return LiveDemand(spark, d, {k: str(v) for k, v in sources.items()}, str(tmp_path / "out"), schemas)
+
+    deliver("households", first)
+    deliver("persons", persons.where(~late))
+    job().run()
+    assert same_rows(job().demand(), SurveyAnalysis(spark, d, tables={"persons": persons.where(~late)}).housing_demand())
+    deliver("households", again)
+    deliver("persons", persons.where(late))
+    job().run()
+    want = SurveyAnalysis(spark, d, tables={"households": first.unionByName(again)}).housing_demand()
+    assert same_rows(job().demand(), want)
+
+
+def test_earliest_arrival_counts_whatever_came_first(spark, tmp_path):
+    rows = [(1, 5, "2018-05-02 01:00:00"), (1, 5, "2018-05-01 23:59:59"), (2, 5, "2018-05-01 12:00:00"),
+            (2, 6, "2018-05-01 12:00:00"), (3, None, None), (3, 7, "2018-05-03 00:00:00"), (4, 7, None)]
+    job = ArrivalMonitor(spark, str(tmp_path / "hh"), str(tmp_path / "out"))
+    for row in rows:
+        spark.createDataFrame([row], "household_id long, region_code long, day string").selectExpr(
+            "household_id", "region_code", "to_timestamp(day || ' UTC') AS received_at") \
+            .write.mode("append").parquet(str(tmp_path / "hh"))
+        if row[0] in (1, 3):
+            job.run()
+    job.run()
+    got = {(r["region_code"], str(r["day"])): r["households"] for r in job.counts().collect()}
+    assert got == {(5, "2018-05-01"): 2, (7, "2018-05-03"): 1, (7, "None"): 1}
