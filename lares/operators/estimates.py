@@ -114,7 +114,10 @@ class ReplicateEstimator:
               name: str = "total") -> DataFrame:
         """Weighted totals with standard error and interval: ``groups, name, se, low, high``."""
         w = F.col(self.design.weight)
-        tot = self.psu_totals(rows, groups, {"t": w if value is None else w * value})
+        return self.total_of(self.psu_totals(rows, groups, {"t": w if value is None else w * value}), groups, name)
+
+    def total_of(self, tot: DataFrame, groups: Sequence[str], name: str = "total") -> DataFrame:
+        """As ``total``, from PSU totals ``(groups..., stratum, psu, t)``."""
         full = tot.groupBy(*groups).agg(F.sum("t").alias(name))
         var = zero_filled_variance(replicate_sums(tot, self.reps, groups, ["t"]), groups, "t",
                                    self.replicates)
@@ -129,7 +132,10 @@ class ReplicateEstimator:
         A replicate whose denominator is 0 is left out of that group's variance.
         """
         w = F.col(self.design.weight)
-        tot = self.psu_totals(rows, groups, {"num": w * numerator, "den": w * denominator})
+        return self.ratio_of(self.psu_totals(rows, groups, {"num": w * numerator, "den": w * denominator}), groups, name)
+
+    def ratio_of(self, tot: DataFrame, groups: Sequence[str], name: str = "ratio") -> DataFrame:
+        """As ``ratio``, from PSU totals ``(groups..., stratum, psu, num, den)``."""
         full = tot.groupBy(*groups).agg(
             F.try_divide(F.sum("num"), F.sum("den")).alias(name))
         dense = dense_replicate_sums(tot, self.reps, groups, ["num", "den"], self.replicates)

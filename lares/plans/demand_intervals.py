@@ -25,16 +25,20 @@ REPLICATES, SEED = 50, 42
 def psu_cells(a: SurveyAnalysis) -> DataFrame:
     """Weights per PSU and cell: (stratum, psu, universe, cell columns, ``TOTALS``), and by price series if there are several.
 
+    ``weight`` and ``income`` are those of all persons of the cell, whatever their role.
+
     Persons outside the universe only leave a row without cell, so that every PSU of the design is there.
     """
     role, weight, inside = F.col("role"), F.col("weight"), in_universe()
     rows = with_bands(a.real_income).select(
-        "stratum", F.col("household_id").alias("psu"), inside.alias("universe"), "role", "weight",
+        "stratum", F.col("household_id").alias("psu"), inside.alias("universe"), "role", "weight", "real_income",
         *[F.when(inside, F.col(c)).alias(c) for c in [*a.keys, *CELL]])
     return stored(rows.groupBy("stratum", "psu", "universe", *a.keys, *CELL).agg(
         F.sum(F.when(F.col("universe") & (role == HEAD_ROLE), weight)).alias("heads"),
         F.sum(F.when(F.col("universe") & (role != HEAD_ROLE), weight)).alias("non_heads"),
-        F.sum(F.when(F.col("universe") & is_candidate(), weight)).alias("candidates")), "psu-cells")
+        F.sum(F.when(F.col("universe") & is_candidate(), weight)).alias("candidates"),
+        F.sum(F.when(F.col("universe"), weight)).alias("weight"),
+        F.sum(F.when(F.col("universe"), weight * F.col("real_income"))).alias("income")), "psu-cells")
 
 
 def estimator(a: SurveyAnalysis, cells: DataFrame) -> ReplicateEstimator:

@@ -15,8 +15,8 @@ from lares.operators.estimates import (ReplicateEstimator, dense_replicate_sums,
                                        psu_totals, recalibrated_replicate_totals,
                                        single_psu_adjustment, zero_filled_variance)
 from lares.plans.analysis_sql import analysis_ctes
-from lares.plans.demand_intervals import demand_and_replicates, psu_cells
-from lares.plans.survey import HEAD_ROLE, SurveyAnalysis, headship_rates, is_candidate
+from lares.plans.demand_intervals import demand_and_replicates, estimator, psu_cells
+from lares.plans.survey import SurveyAnalysis, is_candidate, rate_of
 
 REPLICATES = 50
 SEED = 42
@@ -120,18 +120,34 @@ def bootstrap_replicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return est.reps
 
 
+def _cells_setup(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ReplicateEstimator]:
+    """The stored totals per PSU and cell, and the estimator of their design."""
+    a = SurveyAnalysis(spark, data_dir)
+    cells = psu_cells(a)
+    return cells.where("universe"), estimator(a, cells)
+
+
 def survey_total_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted heads and non-heads per age band with bootstrap standard errors and intervals."""
-    a, est = _setup(spark, data_dir)
-    rows = a.domain.where(F.col("role_class").isNotNull())
-    return est.total(rows, ["age_band", "role_class"])
+    cells, est = _cells_setup(spark, data_dir)
+    classes = F.explode(F.create_map(F.lit("head"), "heads", F.lit("non_head"), "non_heads")).alias("role_class", "t")
+    tot = cells.select("age_band", "stratum", "psu", classes).where("t IS NOT NULL")
+    tot = tot.groupBy("age_band", "role_class", "stratum", "psu").agg(F.sum("t").alias("t"))
+    return est.total_of(tot, ["age_band", "role_class"])
 
 
 def survey_total_by_psu(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidates per household and cell with bootstrap intervals (groups grow with the data)."""
-    a, est = _setup(spark, data_dir)
-    rows = a.domain.where(is_candidate())
-    return est.total(rows, ["household_id", "region_code", "income_band", "age_band"])
+    """Candidates per household and cell with bootstrap intervals (groups grow with the data).
+
+    A group lies in one PSU, so its variance is that of the PSU's multiplier times the squared
+    total, and no group meets the replicates.
+    """
+    cells, est = _cells_setup(spark, data_dir)
+    spread = zero_filled_variance(est.reps, ["stratum", "psu"], "multiplier", est.replicates)
+    out = cells.where("candidates IS NOT NULL").join(spread, ["stratum", "psu"], "left").select(
+        F.col("psu").alias("household_id"), "region_code", "income_band", "age_band", F.col("candidates").alias("total"),
+        (F.col("candidates") * F.sqrt(F.coalesce("var", F.lit(0.0)))).alias("se"))
+    return est.with_interval(out, "total")
 
 
 def replicate_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,25 +195,21 @@ def lonely_psu_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headship_rate_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headship rate per age band with bootstrap standard error and interval."""
-    a, est = _setup(spark, data_dir)
-    role = F.col("role")
-    rows = a.domain
-    tot = est.psu_totals(rows, ["age_band"], {
-        "num": F.when(role == HEAD_ROLE, F.col("weight")).otherwise(0.0),
-        "den": F.when(role.isNotNull(), F.col("weight")).otherwise(0.0)})
-    dense = dense_replicate_sums(tot, est.reps, ["age_band"], ["num", "den"], REPLICATES)
-    se = dense.withColumn("_r", F.try_divide(F.col("num"), F.col("den"))).groupBy(
-        "age_band").agg(F.stddev_samp("_r").alias("se"))
-    rates = headship_rates(rows, []).select("age_band", "rate")
+    cells, est = _cells_setup(spark, data_dir)
+    values = ["heads", "non_heads"]
+    tot = cells.groupBy("age_band", "stratum", "psu").agg(*[F.sum(v).alias(v) for v in values])
+    rates = tot.groupBy("age_band").agg(rate_of(F.sum("heads"), F.sum("non_heads")).alias("rate"))
+    dense = dense_replicate_sums(tot.fillna(0.0, values), est.reps, ["age_band"], values, REPLICATES)
+    se = dense.groupBy("age_band").agg(F.stddev_samp(rate_of(F.col("heads"), F.col("non_heads"))).alias("se"))
     out = null_safe_join(rates, se, ["age_band"], "left")
     return est.with_interval(out, "rate").select("age_band", "rate", "se", "low", "high")
 
 
 def mean_real_income_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted mean real income per region (adults 24 to 64) with bootstrap interval."""
-    a, est = _setup(spark, data_dir)
-    out = est.ratio(a.domain, ["region_code"], F.col("real_income"), F.lit(1.0), name="mean")
-    return out.select("region_code", "mean", "se", "low", "high")
+    cells, est = _cells_setup(spark, data_dir)
+    tot = cells.groupBy("region_code", "stratum", "psu").agg(F.sum("income").alias("num"), F.sum("weight").alias("den"))
+    return est.ratio_of(tot, ["region_code"], name="mean")
 
 
 def recalibrated_population_ci(spark: SparkSession, data_dir: str) -> DataFrame:
