@@ -2,7 +2,7 @@
 
 Every estimate first reduces sample rows to one total per group and PSU (a
 grouped sum with partial aggregation), then joins those PSU totals to the
-replicate multipliers on ``(stratum, psu)`` and sums per group and replicate.
+packed replicates on ``(stratum, psu)`` and sums per group and replicate.
 Groups can be as fine as one household: nothing is collected per group and
 no group ever meets all replicates of all PSUs in one task.
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lares.functions.stats import student_t_quantile
 from lares.operators.design import SurveyDesign
-from lares.operators.replicates import DEFAULT_REPLICATES, DEFAULT_SEED, bootstrap_replicates
+from lares.operators.replicates import DEFAULT_REPLICATES, DEFAULT_SEED, packed_replicates, with_multipliers
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
@@ -46,12 +46,21 @@ def psu_totals(rows: DataFrame, groups: Sequence[str], values: dict[str, Column]
         *[F.sum(v).alias(k) for k, v in values.items()])
 
 
+def multiplied(totals: DataFrame, reps: DataFrame) -> DataFrame:
+    """PSU totals once for each replicate that drew the PSU, with its ``multiplier``.
+
+    ``reps`` has a row per PSU and replicate, or is packed, with a row per PSU; then the join
+    moves no more rows than there are totals.
+    """
+    rows = totals.join(reps, ["stratum", "psu"], "inner")
+    return rows if "replicate" in reps.columns else with_multipliers(rows)
+
+
 def replicate_sums(totals: DataFrame, reps: DataFrame, groups: Sequence[str],
                    values: Sequence[str]) -> DataFrame:
     """Sparse replicate sums ``(groups..., replicate, values...)``: groups without a
     drawn PSU in a replicate have no row."""
-    j = totals.join(reps, ["stratum", "psu"], "inner")
-    return j.groupBy(*groups, "replicate").agg(
+    return multiplied(totals, reps).groupBy(*groups, "replicate").agg(
         *[F.sum(F.col(v) * F.col("multiplier")).alias(v) for v in values])
 
 
@@ -75,6 +84,18 @@ def zero_filled_variance(sparse: DataFrame, groups: Sequence[str], value: str,
     return stats.select(*groups, (ss / (replicates - 1)).alias("var"))
 
 
+def multiplier_variance(draws: DataFrame) -> DataFrame:
+    """``(stratum, psu, var)`` of each PSU's multiplier over all replicates, from the packed ones.
+
+    The draws are whole numbers, so their sums are exact; the only PSU of a stratum has variance 0.
+    """
+    r = F.size("drawn")
+    total = F.aggregate("drawn", F.lit(0).cast("long"), lambda s, k: s + k)
+    squares = F.aggregate("drawn", F.lit(0).cast("long"), lambda s, k: s + k.cast("long") * k)
+    scale = F.col("n") / F.greatest(F.col("n") - 1, F.lit(1))
+    return draws.select("stratum", "psu", (scale * scale * (r * squares - total * total) / (r * (r - 1))).alias("var"))
+
+
 class ReplicateEstimator:
     """Bootstrap estimates over one design (replicates drawn once per instance)."""
 
@@ -87,9 +108,15 @@ class ReplicateEstimator:
         self.level = level
 
     @cached_property
-    def reps(self) -> DataFrame:
+    def draws(self) -> DataFrame:
+        """The replicates in packed form: one row per PSU."""
         d = self.design
-        return bootstrap_replicates(d.psus(), d.stratum, d.psu, self.replicates, self.seed)
+        return packed_replicates(d.psus(), d.stratum, d.psu, self.replicates, self.seed)
+
+    @cached_property
+    def reps(self) -> DataFrame:
+        """Multipliers, one row per replicate and PSU drawn in it."""
+        return with_multipliers(self.draws)
 
     @cached_property
     def degrees_of_freedom(self) -> float:
@@ -119,7 +146,7 @@ class ReplicateEstimator:
     def total_of(self, tot: DataFrame, groups: Sequence[str], name: str = "total") -> DataFrame:
         """As ``total``, from PSU totals ``(groups..., stratum, psu, t)``."""
         full = tot.groupBy(*groups).agg(F.sum("t").alias(name))
-        var = zero_filled_variance(replicate_sums(tot, self.reps, groups, ["t"]), groups, "t",
+        var = zero_filled_variance(replicate_sums(tot, self.draws, groups, ["t"]), groups, "t",
                                    self.replicates)
         out = null_safe_join(full, var, groups, "left").withColumn(
             "se", F.sqrt(F.coalesce(F.col("var"), F.lit(0.0))))
@@ -138,7 +165,7 @@ class ReplicateEstimator:
         """As ``ratio``, from PSU totals ``(groups..., stratum, psu, num, den)``."""
         full = tot.groupBy(*groups).agg(
             F.try_divide(F.sum("num"), F.sum("den")).alias(name))
-        dense = dense_replicate_sums(tot, self.reps, groups, ["num", "den"], self.replicates)
+        dense = dense_replicate_sums(tot, self.draws, groups, ["num", "den"], self.replicates)
         rep = dense.withColumn("_r", F.try_divide(F.col("num"), F.col("den")))
         se = rep.groupBy(*groups).agg(F.stddev_samp("_r").alias("se"))
         out = null_safe_join(full, se, groups, "left")
@@ -195,11 +222,18 @@ def recalibrated_replicate_totals(sample: DataFrame, domain: DataFrame, reps: Da
     cells = [*groups, *([] if post_stratum in groups else [post_stratum])]
     s = sample.groupBy(post_stratum, *keys).agg(F.sum(base_weight).alias("_b"))
     d = domain.groupBy(*cells, *keys).agg(F.sum(base_weight).alias("_d"))
-    s_r = s.join(reps, ["stratum", "psu"], "inner").groupBy(post_stratum, "replicate").agg(
+    s_r = multiplied(s, reps).groupBy(post_stratum, "replicate").agg(
         F.sum(F.col("_b") * F.col("multiplier")).alias("_s"))
-    d_r = d.join(reps, ["stratum", "psu"], "inner").groupBy(*cells, "replicate").agg(
+    d_r = multiplied(d, reps).groupBy(*cells, "replicate").agg(
         F.sum(F.col("_d") * F.col("multiplier")).alias("_t"))
-    j = d_r.join(s_r, [post_stratum, "replicate"], "inner").join(
+    return recalibrated_sums(s_r, d_r, controls, groups, post_stratum)
+
+
+def recalibrated_sums(sample: DataFrame, domain: DataFrame, controls: DataFrame, groups: Sequence[str],
+                      post_stratum: str = "post_stratum") -> DataFrame:
+    """As ``recalibrated_replicate_totals``, from base-weight sums per post-stratum and replicate:
+    ``_s`` of the whole sample, ``_t`` of the domain's groups."""
+    j = domain.join(sample, [post_stratum, "replicate"], "inner").join(
         controls.select(post_stratum, "control"), post_stratum, "inner")
     return j.groupBy(*groups, "replicate").agg(
         F.sum(F.col("_t") * F.col("control") / F.col("_s")).alias("t"))

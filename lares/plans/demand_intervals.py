@@ -12,33 +12,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lares.functions.aggregates import strict_sum
+from lares.operators.calibration import calibration_ratios, frame_controls
 from lares.operators.design import SurveyDesign
 from lares.operators.estimates import ReplicateEstimator, dense_replicate_sums, null_safe_join
-from lares.plans.survey import HEAD_ROLE, SurveyAnalysis, in_universe, is_candidate, rate_of, with_bands
+from lares.plans.survey import CELL, CELL_SUMS, SurveyAnalysis, rate_of
 from lares.session import stored
 
-CELL = ["region_code", "income_band", "age_band"]
 TOTALS = ["heads", "non_heads", "candidates"]
 REPLICATES, SEED = 50, 42
 
 
 def psu_cells(a: SurveyAnalysis) -> DataFrame:
-    """Weights per PSU and cell: (stratum, psu, universe, cell columns, ``TOTALS``), and by price series if there are several.
+    """Calibrated weights per PSU and cell: (stratum, psu, universe, cell columns, ``CELL_SUMS``), and by price series if there are several.
 
     ``weight`` and ``income`` are those of all persons of the cell, whatever their role.
 
     Persons outside the universe only leave a row without cell, so that every PSU of the design is there.
     """
-    role, weight, inside = F.col("role"), F.col("weight"), in_universe()
-    rows = with_bands(a.real_income).select(
-        "stratum", F.col("household_id").alias("psu"), inside.alias("universe"), "role", "weight", "real_income",
-        *[F.when(inside, F.col(c)).alias(c) for c in [*a.keys, *CELL]])
-    return stored(rows.groupBy("stratum", "psu", "universe", *a.keys, *CELL).agg(
-        F.sum(F.when(F.col("universe") & (role == HEAD_ROLE), weight)).alias("heads"),
-        F.sum(F.when(F.col("universe") & (role != HEAD_ROLE), weight)).alias("non_heads"),
-        F.sum(F.when(F.col("universe") & is_candidate(), weight)).alias("candidates"),
-        F.sum(F.when(F.col("universe"), weight)).alias("weight"),
-        F.sum(F.when(F.col("universe"), weight * F.col("real_income"))).alias("income")), "psu-cells")
+    sums = a.psu_sums
+    ratios = stored(calibration_ratios(sums, frame_controls(sums), F.col("everyone")), "calibration")
+    return sums.where("persons > 0").join(F.broadcast(ratios), "post_stratum").select(
+        "stratum", "psu", "universe", *a.keys, *CELL, *[(F.col(c) * F.col("_ratio")).alias(c) for c in CELL_SUMS])
 
 
 def estimator(a: SurveyAnalysis, cells: DataFrame) -> ReplicateEstimator:
@@ -60,7 +54,7 @@ def demand_and_replicates(cells: DataFrame, est: ReplicateEstimator, keys: Seque
     demand = whole.groupBy(*keys, "region_code").agg(strict_sum(F.col("candidates") * F.col("rate")).alias("demand"))
 
     sums = dense_replicate_sums(cells.select("stratum", "psu", *keys, *CELL, *[F.coalesce(c, F.lit(0.0)).alias(c) for c in TOTALS]),
-                                est.reps, [*keys, *CELL], TOTALS, est.replicates)
+                                est.draws, [*keys, *CELL], TOTALS, est.replicates)
     # As many rows as cells times replicates, whatever the size of the data.
     sums = stored(sums, "replicate-cells")
     rates = sums.groupBy(*keys, "age_band", "replicate").agg(
@@ -118,7 +112,7 @@ def headship_rate_by_region_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     band = Window.partitionBy("age_band")
     rates = rates.select(*groups, rate_of(F.col("heads"), F.col("non_heads")).alias("rate"),
                          rate_of(F.sum("heads").over(band), F.sum("non_heads").over(band)).alias("territory_rate"))
-    sums = dense_replicate_sums(totals.fillna(0.0, values), est.reps, groups, values, est.replicates)
+    sums = dense_replicate_sums(totals.fillna(0.0, values), est.draws, groups, values, est.replicates)
     se = sums.groupBy(*groups).agg(F.stddev_samp(F.try_divide(F.col("heads"), F.col("heads") + F.col("non_heads"))).alias("se"))
     out = null_safe_join(rates, se, groups).withColumn("se", F.when(F.col("rate").isNotNull(), F.col("se")))
     return est.with_interval(out, "rate").select(*groups, "rate", "se", "low", "high", "territory_rate")

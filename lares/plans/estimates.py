@@ -6,17 +6,18 @@ All estimates use one set of Rao-Wu replicates drawn over the whole design
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lares.functions.aggregates import strict_sum
 from lares.operators.calibration import frame_controls
-from lares.operators.estimates import (ReplicateEstimator, dense_replicate_sums, null_safe_join,
-                                       psu_totals, recalibrated_replicate_totals,
+from lares.operators.estimates import (ReplicateEstimator, dense_replicate_sums, multiplier_variance, null_safe_join,
+                                       psu_totals, recalibrated_sums, replicate_sums,
                                        single_psu_adjustment, zero_filled_variance)
 from lares.plans.analysis_sql import analysis_ctes
 from lares.plans.demand_intervals import demand_and_replicates, estimator, psu_cells
-from lares.plans.survey import SurveyAnalysis, is_candidate, rate_of
+from lares.plans.survey import CELL, SurveyAnalysis, is_candidate, rate_of
+from lares.session import stored
 
 REPLICATES = 50
 SEED = 42
@@ -127,12 +128,15 @@ def _cells_setup(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Replica
     return cells.where("universe"), estimator(a, cells)
 
 
+def by_class(total: str) -> Column:
+    """A cell's heads and non-heads as two rows ``(role_class, total)``."""
+    return F.explode(F.create_map(F.lit("head"), "heads", F.lit("non_head"), "non_heads")).alias("role_class", total)
+
+
 def survey_total_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted heads and non-heads per age band with bootstrap standard errors and intervals."""
     cells, est = _cells_setup(spark, data_dir)
-    classes = F.explode(F.create_map(F.lit("head"), "heads", F.lit("non_head"), "non_heads")).alias("role_class", "t")
-    tot = cells.select("age_band", "stratum", "psu", classes).where("t IS NOT NULL")
-    tot = tot.groupBy("age_band", "role_class", "stratum", "psu").agg(F.sum("t").alias("t"))
+    tot = cells.select("age_band", "stratum", "psu", by_class("t")).where("t IS NOT NULL")
     return est.total_of(tot, ["age_band", "role_class"])
 
 
@@ -143,7 +147,7 @@ def survey_total_by_psu(spark: SparkSession, data_dir: str) -> DataFrame:
     total, and no group meets the replicates.
     """
     cells, est = _cells_setup(spark, data_dir)
-    spread = zero_filled_variance(est.reps, ["stratum", "psu"], "multiplier", est.replicates)
+    spread = multiplier_variance(est.draws)
     out = cells.where("candidates IS NOT NULL").join(spread, ["stratum", "psu"], "left").select(
         F.col("psu").alias("household_id"), "region_code", "income_band", "age_band", F.col("candidates").alias("total"),
         (F.col("candidates") * F.sqrt(F.coalesce("var", F.lit(0.0)))).alias("se"))
@@ -152,9 +156,9 @@ def survey_total_by_psu(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replicate_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate population per region and replicate (0 when no PSU of the region was drawn)."""
-    a, est = _setup(spark, data_dir)
-    tot = psu_totals(a.domain.where(is_candidate()), ["region_code"], {"t": F.col("weight")})
-    dense = dense_replicate_sums(tot, est.reps, ["region_code"], ["t"], REPLICATES)
+    cells, est = _cells_setup(spark, data_dir)
+    tot = cells.where("candidates IS NOT NULL").select("region_code", "stratum", "psu", F.col("candidates").alias("t"))
+    dense = dense_replicate_sums(tot, est.draws, ["region_code"], ["t"], REPLICATES)
     return dense.select("region_code", F.col("replicate").cast("int"),
                         F.col("t").alias("estimate"))
 
@@ -185,10 +189,10 @@ def lonely_psu_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     Adjustment: for each stratum with one PSU add ``(t - total / P)^2``, ``t`` the PSU's
     total in the group (0 if absent) and ``P`` the number of PSUs in the design.
     """
-    a, est = _setup(spark, data_dir)
-    n = a.design.psus().groupBy("stratum").agg(F.count(F.lit(1)).alias("n"))
-    tot = psu_totals(a.domain, ["region_code"], {"t": F.col("weight")})
-    out = single_psu_adjustment(tot, est.reps, n, ["region_code"], REPLICATES)
+    cells, est = _cells_setup(spark, data_dir)
+    n = est.design.psus().groupBy("stratum").agg(F.count(F.lit(1)).alias("n"))
+    tot = psu_totals(cells, ["region_code"], {"t": F.col("weight")}, psu="psu")
+    out = single_psu_adjustment(tot, est.draws, n, ["region_code"], REPLICATES)
     return out.select("region_code", "total", F.sqrt("var").alias("se_certainty"),
                       F.sqrt("var_adjust").alias("se_adjust"))
 
@@ -197,9 +201,9 @@ def headship_rate_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headship rate per age band with bootstrap standard error and interval."""
     cells, est = _cells_setup(spark, data_dir)
     values = ["heads", "non_heads"]
-    tot = cells.groupBy("age_band", "stratum", "psu").agg(*[F.sum(v).alias(v) for v in values])
+    tot = cells.select("age_band", "stratum", "psu", *values)
     rates = tot.groupBy("age_band").agg(rate_of(F.sum("heads"), F.sum("non_heads")).alias("rate"))
-    dense = dense_replicate_sums(tot.fillna(0.0, values), est.reps, ["age_band"], values, REPLICATES)
+    dense = dense_replicate_sums(tot.fillna(0.0, values), est.draws, ["age_band"], values, REPLICATES)
     se = dense.groupBy("age_band").agg(F.stddev_samp(rate_of(F.col("heads"), F.col("non_heads"))).alias("se"))
     out = null_safe_join(rates, se, ["age_band"], "left")
     return est.with_interval(out, "rate").select("age_band", "rate", "se", "low", "high")
@@ -208,10 +212,20 @@ def headship_rate_ci(spark: SparkSession, data_dir: str) -> DataFrame:
 def mean_real_income_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted mean real income per region (adults 24 to 64) with bootstrap interval."""
     cells, est = _cells_setup(spark, data_dir)
-    tot = cells.groupBy("region_code", "stratum", "psu").agg(F.sum("income").alias("num"), F.sum("weight").alias("den"))
+    tot = cells.select("region_code", "stratum", "psu", F.col("income").alias("num"), F.col("weight").alias("den"))
     return est.ratio_of(tot, ["region_code"], name="mean")
 
 
+def base_replicates(a: SurveyAnalysis, est: ReplicateEstimator) -> DataFrame:
+    """Base-weight sums per post-stratum, cell and replicate, stored: as many rows whatever the size of the data."""
+    return stored(replicate_sums(a.psu_sums, est.draws, ["post_stratum", *CELL], ["everyone", "heads", "non_heads", "candidates"]),
+                  "base-replicates")
+
+
+def sample_sums(base: DataFrame) -> DataFrame:
+    return base.groupBy("post_stratum", "replicate").agg(F.sum("everyone").alias("_s"))
+
+
 def recalibrated_population_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate population per region with bootstrap intervals whose replicates are
     post-stratified again to the population controls.
@@ -221,12 +235,15 @@ def recalibrated_population_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     calibration's effect on variance, which for totals near a post-stratum's
     control is a large reduction.
     """
-    a, est = _setup(spark, data_dir)
-    cand = a.domain.where(is_candidate())
-    plain = est.total(cand, ["region_code"], name="population").select(
+    a = SurveyAnalysis(spark, data_dir)
+    cells = psu_cells(a)
+    est = estimator(a, cells)
+    cand = cells.where("candidates IS NOT NULL").select("region_code", "stratum", "psu", F.col("candidates").alias("t"))
+    plain = est.total_of(cand, ["region_code"], name="population").select(
         "region_code", "population", F.col("se").alias("se_plain"))
-    reps = recalibrated_replicate_totals(a.calibrated, cand, est.reps, frame_controls(a.frame),
-                                         ["region_code"])
+    base = base_replicates(a, est)
+    reps = recalibrated_sums(sample_sums(base), base.where("candidates IS NOT NULL").withColumnRenamed("candidates", "_t"),
+                             frame_controls(a.psu_sums), ["region_code"])
     var = zero_filled_variance(reps, ["region_code"], "t", REPLICATES)
     out = null_safe_join(plain, var, ["region_code"], "left").withColumn(
         "se", F.sqrt(F.coalesce(F.col("var"), F.lit(0.0))))
@@ -240,22 +257,22 @@ def recalibrated_demand_replicates(a: SurveyAnalysis, est: ReplicateEstimator) -
     recalibrated replicate totals. A region without a drawn candidate has demand 0;
     a needed rate that is undefined in a replicate makes that replicate's demand NULL.
     """
-    controls = frame_controls(a.frame)
-    roles = a.domain.where(F.col("role_class").isNotNull())
-    hn = recalibrated_replicate_totals(a.calibrated, roles, est.reps, controls,
-                                       ["age_band", "role_class"])
+    controls = frame_controls(a.psu_sums)
+    base = base_replicates(a, est)
+    sample = sample_sums(base)
+    roles = base.select("post_stratum", "age_band", "replicate", by_class("_t")).where("_t IS NOT NULL")
+    hn = recalibrated_sums(sample, roles, controls, ["age_band", "role_class"])
     rates = hn.groupBy("age_band", "replicate").agg(
         F.sum(F.when(F.col("role_class") == "head", F.col("t"))).alias("_h"),
         F.sum("t").alias("_all")).select(
         "age_band", "replicate", F.try_divide(F.col("_h"), F.col("_all")).alias("_rate"))
-    cells = ["region_code", "income_band", "age_band"]
-    pops = recalibrated_replicate_totals(a.calibrated, a.domain.where(is_candidate()), est.reps,
-                                         controls, cells)
+    candidates = base.where("candidates IS NOT NULL").withColumnRenamed("candidates", "_t")
+    pops = recalibrated_sums(sample, candidates, controls, CELL)
     # replicate rates: one row per age band and replicate, a bounded table
     j = pops.join(F.broadcast(rates), ["age_band", "replicate"], "left")
     sparse = j.groupBy("region_code", "replicate").agg(
         strict_sum(F.col("t") * F.col("_rate")).alias("demand"), F.lit(True).alias("_drawn"))
-    grid = a.domain.where(is_candidate()).select("region_code").distinct().withColumn(
+    grid = a.psu_sums.where("candidates IS NOT NULL").select("region_code").distinct().withColumn(
         "replicate", F.explode(F.sequence(F.lit(1), F.lit(est.replicates))))
     dense = null_safe_join(grid, sparse, ["region_code", "replicate"], "left")
     return dense.select("region_code", F.col("replicate").cast("int"),
@@ -270,12 +287,13 @@ def recalibrated_demand_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     ``se_plain`` is the standard error of the plain demand interval (replicates not
     recalibrated); replicates with an undefined rate are left out, as there.
     """
-    from lares.plans.housing import demand_by_region_table
-    a, est = _setup(spark, data_dir)
+    a = SurveyAnalysis(spark, data_dir)
+    cells = psu_cells(a)
+    est = estimator(a, cells)
     reps = recalibrated_demand_replicates(a, est)
     se = reps.groupBy("region_code").agg(F.stddev_samp("demand").alias("se"))
-    plain = demand_and_replicates(psu_cells(a), est)[1].groupBy("region_code").agg(F.stddev_samp("demand").alias("se_plain"))
-    demand = demand_by_region_table(a.housing_demand()).select("region_code", "demand")
+    demand, by_replicate = demand_and_replicates(cells, est)
+    plain = by_replicate.groupBy("region_code").agg(F.stddev_samp("demand").alias("se_plain"))
     out = null_safe_join(null_safe_join(demand, se, ["region_code"], "left"), plain,
                          ["region_code"], "left")
     return est.with_interval(out, "demand").select("region_code", "demand", "se_plain", "se",
