@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lares.operators.quantiles import weighted_quantiles
 from lares.plans.analysis_sql import analysis_ctes
 from lares.plans.survey import HEAD_ROLE, SurveyAnalysis
+from lares.session import stored
 from lares.sources.tables import read_table
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -61,13 +62,14 @@ def headship_propensity(spark: SparkSession, data_dir: str, max_iter: int = 50)
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 
     dom = SurveyAnalysis(spark, data_dir).domain.where(F.col("role").isNotNull())
-    data = dom.select(
+    # the indexer, the regression and the scores all read these rows
+    data = stored(dom.select(
         "household_id", "person_no", "region_code", "age", "real_income", "weight",
         (F.col("role") == HEAD_ROLE).cast("double").alias("is_head"),
         F.coalesce(F.col("region_code").cast("string"), F.lit("unknown")).alias("_region"),
         (F.col("age") / 10.0).alias("_age"),
         F.pow(F.col("age") / 10.0, 2).alias("_age2"),
-        F.log1p(F.greatest(F.col("real_income"), F.lit(0.0))).alias("_log_income"))
+        F.log1p(F.greatest(F.col("real_income"), F.lit(0.0))).alias("_log_income")), "propensity-rows")
     stages = [
         StringIndexer(inputCol="_region", outputCol="_region_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["_region_ix"], outputCols=["_region_vec"]),
