@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lares.functions.stats import student_t_quantile
 from lares.operators.design import SurveyDesign
-from lares.operators.replicates import DEFAULT_REPLICATES, DEFAULT_SEED, packed_replicates, with_multipliers
+from lares.operators.replicates import DEFAULT_REPLICATES, DEFAULT_SEED, packed_replicates, packed_sums, with_multipliers
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
@@ -60,6 +60,8 @@ def replicate_sums(totals: DataFrame, reps: DataFrame, groups: Sequence[str],
                    values: Sequence[str]) -> DataFrame:
     """Sparse replicate sums ``(groups..., replicate, values...)``: groups without a
     drawn PSU in a replicate have no row."""
+    if "replicate" not in reps.columns:
+        return packed_sums(totals, reps, groups, values)
     return multiplied(totals, reps).groupBy(*groups, "replicate").agg(
         *[F.sum(F.col(v) * F.col("multiplier")).alias(v) for v in values])
 
@@ -67,7 +69,12 @@ def replicate_sums(totals: DataFrame, reps: DataFrame, groups: Sequence[str],
 def dense_replicate_sums(totals: DataFrame, reps: DataFrame, groups: Sequence[str],
                          values: Sequence[str], replicates: int) -> DataFrame:
     """Replicate sums with a row for every group and replicate 1..R (0 when undrawn)."""
-    sparse = replicate_sums(totals, reps, groups, values)
+    return with_undrawn(replicate_sums(totals, reps, groups, values), totals, groups, values, replicates)
+
+
+def with_undrawn(sparse: DataFrame, totals: DataFrame, groups: Sequence[str],
+                 values: Sequence[str], replicates: int) -> DataFrame:
+    """Replicate sums of the groups of ``totals``, with 0 where a group has none."""
     grid = totals.select(*groups).distinct().withColumn(
         "replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
     dense = null_safe_join(grid, sparse, [*groups, "replicate"], "left")

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lares.functions.aggregates import strict_sum
-from lares.operators.calibration import calibration_ratios, frame_controls
 from lares.operators.design import SurveyDesign
-from lares.operators.estimates import ReplicateEstimator, dense_replicate_sums, null_safe_join
+from lares.operators.estimates import ReplicateEstimator, dense_replicate_sums, null_safe_join, replicate_sums, with_undrawn
 from lares.plans.survey import CELL, CELL_SUMS, SurveyAnalysis, rate_of
 from lares.session import stored
 
@@ -29,9 +28,7 @@ def psu_cells(a: SurveyAnalysis) -> DataFrame:
 
     Persons outside the universe only leave a row without cell, so that every PSU of the design is there.
     """
-    sums = a.psu_sums
-    ratios = stored(calibration_ratios(sums, frame_controls(sums), F.col("everyone")), "calibration")
-    return sums.where("persons > 0").join(F.broadcast(ratios), "post_stratum").select(
+    return a.psu_sums.where("persons > 0").join(F.broadcast(a.ratios), "post_stratum").select(
         "stratum", "psu", "universe", *a.keys, *CELL, *[(F.col(c) * F.col("_ratio")).alias(c) for c in CELL_SUMS])
 
 
@@ -40,11 +37,12 @@ def estimator(a: SurveyAnalysis, cells: DataFrame) -> ReplicateEstimator:
     return ReplicateEstimator(SurveyDesign(a.real_income, psu_keys=keys), REPLICATES, SEED)
 
 
-def demand_and_replicates(cells: DataFrame, est: ReplicateEstimator, keys: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+def demand_and_replicates(cells: DataFrame, est: ReplicateEstimator, keys: Sequence[str] = (),
+                          sums: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Demand per region as (keys, region_code, demand), and the same for each replicate with a ``replicate`` column.
 
     Both the age bands' rates and the cells' populations are those of the replicate. Its demand is null where a rate that a cell
-    needs has a zero denominator.
+    needs has a zero denominator. ``sums`` are the cells' replicate sums where they are known already.
     """
     cells = cells.where("universe")
     band = Window.partitionBy(*keys, "age_band")
@@ -53,8 +51,9 @@ def demand_and_replicates(cells: DataFrame, est: ReplicateEstimator, keys: Seque
         .where("candidates IS NOT NULL")
     demand = whole.groupBy(*keys, "region_code").agg(strict_sum(F.col("candidates") * F.col("rate")).alias("demand"))
 
-    sums = dense_replicate_sums(cells.select("stratum", "psu", *keys, *CELL, *[F.coalesce(c, F.lit(0.0)).alias(c) for c in TOTALS]),
-                                est.draws, [*keys, *CELL], TOTALS, est.replicates)
+    if sums is None:
+        sums = replicate_sums(cells, est.draws, [*keys, *CELL], TOTALS)
+    sums = with_undrawn(sums, cells, [*keys, *CELL], TOTALS, est.replicates)
     # As many rows as cells times replicates, whatever the size of the data.
     sums = stored(sums, "replicate-cells")
     rates = sums.groupBy(*keys, "age_band", "replicate").agg(

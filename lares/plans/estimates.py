@@ -15,7 +15,7 @@ from lares.operators.estimates import (ReplicateEstimator, dense_replicate_sums,
                                        psu_totals, recalibrated_sums, replicate_sums,
                                        single_psu_adjustment, zero_filled_variance)
 from lares.plans.analysis_sql import analysis_ctes
-from lares.plans.demand_intervals import demand_and_replicates, estimator, psu_cells
+from lares.plans.demand_intervals import TOTALS, demand_and_replicates, estimator, psu_cells
 from lares.plans.survey import CELL, SurveyAnalysis, is_candidate, rate_of
 from lares.session import stored
 
@@ -222,6 +222,12 @@ def base_replicates(a: SurveyAnalysis, est: ReplicateEstimator) -> DataFrame:
                   "base-replicates")
 
 
+def calibrated_replicates(a: SurveyAnalysis, base: DataFrame) -> DataFrame:
+    """Replicate sums per cell with the sample's own calibration, from those of base weights."""
+    return base.join(F.broadcast(a.ratios), "post_stratum").groupBy(*CELL, "replicate").agg(
+        *[F.sum(F.col(c) * F.col("_ratio")).alias(c) for c in TOTALS])
+
+
 def sample_sums(base: DataFrame) -> DataFrame:
     return base.groupBy("post_stratum", "replicate").agg(F.sum("everyone").alias("_s"))
 
@@ -238,10 +244,13 @@ def recalibrated_population_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     a = SurveyAnalysis(spark, data_dir)
     cells = psu_cells(a)
     est = estimator(a, cells)
-    cand = cells.where("candidates IS NOT NULL").select("region_code", "stratum", "psu", F.col("candidates").alias("t"))
-    plain = est.total_of(cand, ["region_code"], name="population").select(
-        "region_code", "population", F.col("se").alias("se_plain"))
     base = base_replicates(a, est)
+    drawn = calibrated_replicates(a, base).where("candidates IS NOT NULL").groupBy("region_code", "replicate").agg(
+        F.sum("candidates").alias("t"))
+    plain = null_safe_join(
+        cells.where("candidates IS NOT NULL").groupBy("region_code").agg(F.sum("candidates").alias("population")),
+        zero_filled_variance(drawn, ["region_code"], "t", REPLICATES), ["region_code"]).select(
+        "region_code", "population", F.sqrt(F.coalesce("var", F.lit(0.0))).alias("se_plain"))
     reps = recalibrated_sums(sample_sums(base), base.where("candidates IS NOT NULL").withColumnRenamed("candidates", "_t"),
                              frame_controls(a.psu_sums), ["region_code"])
     var = zero_filled_variance(reps, ["region_code"], "t", REPLICATES)
@@ -251,14 +260,15 @@ def recalibrated_population_ci(spark: SparkSession, data_dir: str) -> DataFrame:
         "region_code", "population", "se_plain", "se", "low", "high")
 
 
-def recalibrated_demand_replicates(a: SurveyAnalysis, est: ReplicateEstimator) -> DataFrame:
+def recalibrated_demand_replicates(a: SurveyAnalysis, est: ReplicateEstimator, base: DataFrame | None = None) -> DataFrame:
     """``(region_code, replicate, demand)`` for replicates 1..R, each replicate's
     weights post-stratified again: age-band rates and cell populations are both
     recalibrated replicate totals. A region without a drawn candidate has demand 0;
     a needed rate that is undefined in a replicate makes that replicate's demand NULL.
+    ``base`` are the ``base_replicates`` where they are stored already.
     """
     controls = frame_controls(a.psu_sums)
-    base = base_replicates(a, est)
+    base = base_replicates(a, est) if base is None else base
     sample = sample_sums(base)
     roles = base.select("post_stratum", "age_band", "replicate", by_class("_t")).where("_t IS NOT NULL")
     hn = recalibrated_sums(sample, roles, controls, ["age_band", "role_class"])
@@ -290,9 +300,10 @@ def recalibrated_demand_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     a = SurveyAnalysis(spark, data_dir)
     cells = psu_cells(a)
     est = estimator(a, cells)
-    reps = recalibrated_demand_replicates(a, est)
+    base = base_replicates(a, est)
+    reps = recalibrated_demand_replicates(a, est, base)
     se = reps.groupBy("region_code").agg(F.stddev_samp("demand").alias("se"))
-    demand, by_replicate = demand_and_replicates(cells, est)
+    demand, by_replicate = demand_and_replicates(cells, est, sums=calibrated_replicates(a, base))
     plain = by_replicate.groupBy("region_code").agg(F.stddev_samp("demand").alias("se_plain"))
     out = null_safe_join(null_safe_join(demand, se, ["region_code"], "left"), plain,
                          ["region_code"], "left")

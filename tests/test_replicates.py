@@ -10,7 +10,7 @@ from lares.functions.stats import student_t_quantile
 from lares.operators.design import SurveyDesign
 from lares.operators.calibration import frame_controls
 from lares.operators.estimates import (ReplicateEstimator, psu_totals,
-                                       recalibrated_replicate_totals, single_psu_adjustment)
+                                       recalibrated_replicate_totals, replicate_sums, single_psu_adjustment)
 from lares.operators.ordering import number_within_groups
 from lares.operators.replicates import bootstrap_replicates
 from lares.plans.survey import SurveyAnalysis
@@ -42,6 +42,21 @@ def test_total_interval(spark):
     assert r["high"] == pytest.approx(121.7921, abs=1e-4)
 
 
+def test_totals_are_summed_without_a_row_per_replicate(spark):
+    psus = [(s, p) for s in range(4) for p in range(1 + 5 * s)]
+    est = ReplicateEstimator(SurveyDesign(spark.createDataFrame(psus, "stratum long, household_id long")), replicates=6, seed=5)
+    rows = [(s, p, "ab"[p % 2] if p % 3 else None, k, float(p + (k or 0)) if s != 2 else None, math.inf if p == 7 else 1.0)
+            for s, p in psus for k in (None, 1, 2)]
+    totals = spark.createDataFrame(rows, "stratum long, psu long, g string, k int, t double, u double")
+    packed = replicate_sums(totals, est.draws, ["g", "stratum", "k"], ["t", "u"])
+    want = replicate_sums(totals, est.reps, ["g", "stratum", "k"], ["t", "u"])
+    found, want = ({tuple(r)[:4]: tuple(r)[4:] for r in table.collect()} for table in (packed, want))
+    assert found.keys() == want.keys() and any(t is None for t, _ in want.values())
+    for key, row in want.items():
+        assert found[key] == pytest.approx(row), key
+    assert "posexplode" not in packed._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_zero_replicates_count_for_a_single_psu_group(spark):
     est = ReplicateEstimator(SurveyDesign(three_psus(spark)), replicates=4, seed=42)
     rows = three_psus(spark).withColumn("g", F.col("household_id"))
