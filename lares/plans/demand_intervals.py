@@ -32,9 +32,14 @@ def psu_cells(a: SurveyAnalysis) -> DataFrame:
         "stratum", "psu", "universe", *a.keys, *CELL, *[(F.col(c) * F.col("_ratio")).alias(c) for c in CELL_SUMS])
 
 
-def estimator(a: SurveyAnalysis, cells: DataFrame) -> ReplicateEstimator:
-    keys = cells.select("stratum", F.col("psu").alias("household_id")).distinct()
-    return ReplicateEstimator(SurveyDesign(a.real_income, psu_keys=keys), REPLICATES, SEED)
+def estimator(a: SurveyAnalysis) -> ReplicateEstimator:
+    """The estimator of the design behind ``psu_cells``."""
+    return estimator_of(a, a.psu_sums.where("persons > 0").select("stratum", F.col("psu").alias("household_id")).distinct())
+
+
+def estimator_of(a: SurveyAnalysis, psus: DataFrame) -> ReplicateEstimator:
+    """The estimator of a design with these PSU keys, stored: their order, their strata's sizes and the degrees of freedom all need them."""
+    return ReplicateEstimator(SurveyDesign(a.real_income, psu_keys=stored(psus, "psus")), REPLICATES, SEED)
 
 
 def demand_and_replicates(cells: DataFrame, est: ReplicateEstimator, keys: Sequence[str] = (),
@@ -68,7 +73,7 @@ def housing_demand_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional housing demand with intervals that carry the uncertainty of both the rates and the populations."""
     a = SurveyAnalysis(spark, data_dir)
     cells = psu_cells(a)
-    est = estimator(a, cells)
+    est = estimator(a)
     demand, by_replicate = demand_and_replicates(cells, est)
     se = by_replicate.groupBy("region_code").agg(F.stddev_samp("demand").alias("se"))
     return est.with_interval(null_safe_join(demand, se, ["region_code"]), "demand").select("region_code", "demand", "se", "low", "high")
@@ -82,7 +87,7 @@ def demand_by_series_ci(spark: SparkSession, data_dir: str, base: str = "general
     """
     a = SurveyAnalysis(spark, data_dir, series=None)
     cells = psu_cells(a)
-    est = estimator(a, cells)
+    est = estimator(a)
     demand, by_replicate = demand_and_replicates(cells, est, ["series"])
 
     def with_gap(rows: DataFrame, by: list[str]) -> DataFrame:
@@ -104,7 +109,7 @@ def headship_rate_by_region_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     a = SurveyAnalysis(spark, data_dir)
     cells = psu_cells(a)
-    est = estimator(a, cells)
+    est = estimator(a)
     groups, values = ["region_code", "age_band"], ["heads", "non_heads"]
     totals = cells.where("universe").groupBy("stratum", "psu", *groups).agg(*[F.sum(v).alias(v) for v in values])
     rates = totals.groupBy(*groups).agg(*[F.sum(v).alias(v) for v in values])

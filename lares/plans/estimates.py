@@ -15,7 +15,7 @@ from lares.operators.estimates import (ReplicateEstimator, dense_replicate_sums,
                                        psu_totals, recalibrated_sums, replicate_sums,
                                        single_psu_adjustment, zero_filled_variance)
 from lares.plans.analysis_sql import analysis_ctes
-from lares.plans.demand_intervals import TOTALS, demand_and_replicates, estimator, psu_cells
+from lares.plans.demand_intervals import TOTALS, demand_and_replicates, estimator, estimator_of, psu_cells
 from lares.plans.survey import CELL, SurveyAnalysis, is_candidate, rate_of
 from lares.session import stored
 
@@ -110,22 +110,17 @@ LEFT JOIN lonely_terms l ON l.region_code IS NOT DISTINCT FROM t.region_code, de
 """
 
 
-def _setup(spark: SparkSession, data_dir: str):
-    a = SurveyAnalysis(spark, data_dir)
-    return a, ReplicateEstimator(a.design, REPLICATES, SEED)
-
-
 def bootstrap_replicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rao-Wu multipliers per stratum, PSU and replicate."""
-    _, est = _setup(spark, data_dir)
-    return est.reps
+    a = SurveyAnalysis(spark, data_dir)
+    return estimator_of(a, a.psu_keys).reps
 
 
 def _cells_setup(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ReplicateEstimator]:
     """The stored totals per PSU and cell, and the estimator of their design."""
     a = SurveyAnalysis(spark, data_dir)
     cells = psu_cells(a)
-    return cells.where("universe"), estimator(a, cells)
+    return cells.where("universe"), estimator(a)
 
 
 def by_class(total: str) -> Column:
@@ -243,7 +238,7 @@ def recalibrated_population_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     a = SurveyAnalysis(spark, data_dir)
     cells = psu_cells(a)
-    est = estimator(a, cells)
+    est = estimator(a)
     base = base_replicates(a, est)
     drawn = calibrated_replicates(a, base).where("candidates IS NOT NULL").groupBy("region_code", "replicate").agg(
         F.sum("candidates").alias("t"))
@@ -299,7 +294,7 @@ def recalibrated_demand_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     a = SurveyAnalysis(spark, data_dir)
     cells = psu_cells(a)
-    est = estimator(a, cells)
+    est = estimator(a)
     base = base_replicates(a, est)
     reps = recalibrated_demand_replicates(a, est, base)
     se = reps.groupBy("region_code").agg(F.stddev_samp("demand").alias("se"))
