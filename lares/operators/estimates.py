@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from lares.functions.stats import student_t_quantile
 from lares.operators.design import SurveyDesign
 from lares.operators.replicates import DEFAULT_REPLICATES, DEFAULT_SEED, packed_replicates, packed_sums, with_multipliers
+from lares.session import stored
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
@@ -193,7 +194,8 @@ def single_psu_adjustment(totals: DataFrame, reps: DataFrame, strata_sizes: Data
     sums = totals.groupBy(*groups).agg(F.sum("t").alias("total"))
     var = zero_filled_variance(replicate_sums(totals, reps, groups, ["t"]), groups, "t",
                                replicates)
-    base = null_safe_join(sums, var, groups, "left")
+    # stored, since both the adjustment's terms and the result need it
+    base = stored(null_safe_join(sums, var, groups, "left"), "replicate-variance")
     # the design's PSU count and single-PSU stratum count form one row
     base = base.withColumn("_one", F.lit(1)).join(
         F.broadcast(design.withColumn("_one", F.lit(1))), "_one").drop("_one")

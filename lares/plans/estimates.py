@@ -186,7 +186,7 @@ def lonely_psu_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cells, est = _cells_setup(spark, data_dir)
     n = est.design.psus().groupBy("stratum").agg(F.count(F.lit(1)).alias("n"))
-    tot = psu_totals(cells, ["region_code"], {"t": F.col("weight")}, psu="psu")
+    tot = stored(psu_totals(cells, ["region_code"], {"t": F.col("weight")}, psu="psu"), "region-totals")
     out = single_psu_adjustment(tot, est.draws, n, ["region_code"], REPLICATES)
     return out.select("region_code", "total", F.sqrt("var").alias("se_certainty"),
                       F.sqrt("var_adjust").alias("se_adjust"))

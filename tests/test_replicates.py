@@ -76,6 +76,16 @@ def test_single_psu_adjustment(spark):
     assert r["var_adjust"] == pytest.approx(431.25)
 
 
+def test_single_psu_adjustment_draws_once(spark):
+    design = three_psus(spark, extra=[(2, 9, 40.0)])
+    est = ReplicateEstimator(SurveyDesign(design), replicates=4, seed=42)
+    sizes = design.groupBy("stratum").agg(F.count_distinct("household_id").alias("n"))
+    tot = psu_totals(design.withColumn("g", F.lit(1)), ["g"], {"t": F.col("weight")})
+    out = single_psu_adjustment(tot, est.draws, sizes, ["g"], 4)
+    assert out.first()["var_adjust"] == pytest.approx(431.25)
+    assert "MapInArrow" not in out._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_multipliers_sum_to_stratum_size(spark):
     rows = [(s, p, 1.0) for s in range(1, 6) for p in range(1, 2 + 3 * s)]
     design = spark.createDataFrame(rows, "stratum long, household_id long, weight double")
